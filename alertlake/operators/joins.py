@@ -1,0 +1,32 @@
+"""Joins against side tables whose size is checked before broadcasting.
+
+Side tables such as the sensor registry, the key-service export and the schema
+catalog are small by nature, but nothing in the data guarantees it.  A side is
+broadcast only after counting it; above the limit the join is left to a shuffle
+(sort-merge or AQE's choice).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side table, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_side(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``side`` with a broadcast hint when it has at most ``limit`` rows.
+
+    The count runs once on the (small) side table, never on the fact table.
+    """
+    if side.isStreaming:
+        return side
+    n = side.limit(limit + 1).count()
+    return F.broadcast(side) if n <= limit else side
+
+
+def join_side(fact: DataFrame, side: DataFrame, on, how: str = "inner",
+              limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a fact table with a side table, broadcasting the side if it is small."""
+    return fact.join(bounded_side(side, limit), on, how)
