@@ -64,12 +64,16 @@ def attach_data_keys(split: DataFrame, keys: DataFrame) -> DataFrame:
 def decrypt_bodies(keyed: DataFrame) -> DataFrame:
     """Replace ``body`` by the plain Avro body and drop ``data_key``.
 
-    Plain frames pass through; encrypted frames are decrypted; a missing key or
-    a failed decryption leaves ``body`` null.
+    Plain frames pass through; encrypted frames are decrypted; a missing key, a
+    ciphertext that is empty or not whole 16-byte blocks, or bad padding leaves
+    ``body`` null.
     """
     enc = F.col("magic").isin(*fx.ENCRYPTED_MAGICS)
-    plain = F.when(enc, F.try_aes_decrypt(F.col("body"), F.col("data_key"),
-                                          F.lit("ECB"), F.lit("PKCS"))).otherwise(F.col("body"))
+    n = F.length("body")
+    whole_blocks = (n > 0) & (n % 16 == 0)
+    decrypted = F.when(whole_blocks, F.try_aes_decrypt(F.col("body"), F.col("data_key"),
+                                                       F.lit("ECB"), F.lit("PKCS")))
+    plain = F.when(enc, decrypted).otherwise(F.col("body"))
     return keyed.withColumn("body", plain).drop("data_key")
 
 
