@@ -87,6 +87,15 @@ def labels_local_time(spark: SparkSession, folder: str) -> DataFrame:
     return ops.flow_labels_local(tables.alert_archive(spark, folder), tables.sensors(spark, folder))
 
 
+LABELS_LOCAL_TIME_SQL = f"""
+SELECT a.device_id, coalesce(s.zone, 'UTC') AS zone,
+       strftime(timezone(coalesce(s.zone, 'UTC'), to_timestamp(a.second)), '%Y-%m-%d %H:%M:%S')
+         AS ts_local,
+       {_LABEL_TAIL}
+FROM {_TIMED} a LEFT JOIN sensors s ON a.device_id = s.device_id
+"""
+
+
 def sensor_labels(spark: SparkSession, folder: str, device: str = "snsr-orchard-01") -> DataFrame:
     """Flow labels for one sensor chosen by exact device id."""
     return ops.sensor_labels(tables.alert_archive(spark, folder), device)
@@ -273,6 +282,14 @@ def sensor_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
                                       tables.sensors(spark, folder))
 
 
+SENSOR_DAILY_TOTALS_SQL = f"""
+SELECT a.device_id, CAST(timezone(s.zone, to_timestamp(a.second)) AS DATE) AS local_date,
+       count(*) AS alerts
+FROM {_TIMED} a JOIN sensors s ON a.device_id = s.device_id
+WHERE a.second IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def distinct_sources_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct source addresses per sensor and UTC hour."""
     return counts.distinct_sources_per_hour(tables.alert_archive(spark, folder))

@@ -3,7 +3,7 @@
 import pytest
 
 from alertlake.plans import archive as plans
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
     (plans.events_normalized, plans.EVENTS_NORMALIZED_SQL),
@@ -27,6 +27,8 @@ CASES = [
     (plans.alert_calendar_rollup, plans.ALERT_CALENDAR_ROLLUP_SQL),
     (plans.busiest_seconds, plans.BUSIEST_SECONDS_SQL),
     (plans.archive_by_day, plans.ARCHIVE_BY_DAY_SQL),
+    (plans.labels_local_time, plans.LABELS_LOCAL_TIME_SQL),
+    (plans.sensor_daily_totals, plans.SENSOR_DAILY_TOTALS_SQL),
 ]
 
 
@@ -35,3 +37,49 @@ CASES = [
 def test_matches_sql(spark, job, sql, scale, request):
     folder = request.getfixturevalue("sf001" if scale == "sf0.01" else "odd")
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+_EXACT_SOURCES = f"""
+SELECT device_id, {plans.instant('second - (second % 3600 + 3600) % 3600')} AS hour,
+       count(DISTINCT src_ip) AS sources
+FROM {plans._TIMED} WHERE second IS NOT NULL GROUP BY 1, 2
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_sources_within_five_percent(spark, scale, request):
+    folder = request.getfixturevalue("sf001" if scale == "sf0.01" else "odd")
+    _, exact = duckdb_rows(folder, _EXACT_SOURCES)
+    exact = {(d, h): n for d, h, n in exact}
+    got = {(r["device_id"], r["hour"]): r["sources"]
+           for r in plans.distinct_sources_approx(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
+
+
+_PER_SECOND = f"""
+SELECT protocol, count(*) AS c FROM {plans._TIMED} WHERE second IS NOT NULL
+GROUP BY protocol, second
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rate_quantiles_within_rank_tolerance(spark, scale, request):
+    folder = request.getfixturevalue("sf001" if scale == "sf0.01" else "odd")
+    _, rows = duckdb_rows(folder, _PER_SECOND)
+    per_protocol = {}
+    for p, c in rows:
+        per_protocol.setdefault(p, []).append(c)
+    got = {r["protocol"]: r for r in plans.alert_rate_quantiles(spark, folder).collect()}
+    assert set(got) == set(per_protocol)
+    for p, values in per_protocol.items():
+        values.sort()
+        n = len(values)
+        r = got[p]
+        assert r["seconds"] == n and r["max_count"] == values[-1]
+        for q, col in ((0.5, "p50"), (0.99, "p99")):
+            ranks = [i for i, v in enumerate(values) if v == r[col]]
+            assert ranks, (p, col)
+            target = q * n
+            assert min(abs(i - target) for i in ranks) <= 0.01 * n + 1, (p, col)
