@@ -83,3 +83,17 @@ def test_rate_quantiles_within_rank_tolerance(spark, scale, request):
             assert ranks, (p, col)
             target = q * n
             assert min(abs(i - target) for i in ranks) <= 0.01 * n + 1, (p, col)
+
+
+@pytest.fixture(scope="module")
+def other_session(spark):
+    """A session in another zone with ANSI mode off; results must not change."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_independent_of_zone_and_ansi(other_session, odd, job, sql):
+    assert_same_rows(job(other_session, odd), odd, sql)
