@@ -230,3 +230,21 @@ def rate_quantiles(alerts: DataFrame, accuracy: int = 10000) -> DataFrame:
     return agg.select("protocol", "seconds", "max_count",
                       F.col("_q")[0].cast("double").alias("p50"),
                       F.col("_q")[1].cast("double").alias("p99"))
+
+
+def sensor_group_totals(alerts: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Alerts per registered sensor group and protocol, with sensors and time range.
+
+    Only devices in the registry (exact id) count; a null group is its own group.
+    The registry is broadcast after a size check, so the alerts never shuffle
+    for the join; the aggregate combines map-side before its one shuffle.
+    """
+    groups = bounded_side(sensors.select("device_id", "sensor_group"))
+    rows = alerts.select("device_id", "protocol",
+                         times.event_time("timestamp").alias("_t")).join(groups, "device_id")
+    return rows.groupBy("sensor_group", "protocol").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.countDistinct("device_id").alias("sensors"),
+        F.min("_t").alias("first_seen"),
+        F.max("_t").alias("last_seen"),
+    )

@@ -314,3 +314,17 @@ ARCHIVE_BY_DAY_SQL = f"""
 SELECT CAST({instant('second')} AS DATE) AS event_date, count(*) AS alerts
 FROM {_TIMED} GROUP BY 1
 """
+
+
+def sensor_group_protocol_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts per registered sensor group and protocol, with sensor count and time range."""
+    return counts.sensor_group_totals(tables.alert_archive(spark, folder),
+                                      tables.sensors(spark, folder))
+
+
+SENSOR_GROUP_PROTOCOL_TOTALS_SQL = f"""
+SELECT s.sensor_group, a.protocol, count(*) AS alerts, count(DISTINCT a.device_id) AS sensors,
+       make_timestamp(min(a.ms) * 1000) AS first_seen, make_timestamp(max(a.ms) * 1000) AS last_seen
+FROM {_TIMED} a JOIN sensors s ON a.device_id = s.device_id
+GROUP BY s.sensor_group, a.protocol
+"""

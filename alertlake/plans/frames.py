@@ -69,6 +69,15 @@ def frame_errors(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.where(F.col("error").isNotNull()).select("partition", "offset", "error")
 
 
+def frame_errors_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable alert messages per UTC broker date and error kind (quarantine trend)."""
+    decoded = decoded_alerts(spark, folder, keep=["broker_time"])
+    seconds = F.floor(F.unix_micros("broker_time") / F.lit(1_000_000))
+    day = F.to_date(times.utc_wall_clock(seconds))
+    bad = decoded.where(F.col("error").isNotNull())
+    return bad.groupBy(day.alias("broker_date"), "error").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def data_key_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct wrapped keys of encrypted messages, with use count and resolution."""
     return fr.wrapped_key_usage(unique_alert_messages(spark, folder), tables.data_keys(spark, folder))

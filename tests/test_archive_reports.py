@@ -29,6 +29,7 @@ CASES = [
     (plans.archive_by_day, plans.ARCHIVE_BY_DAY_SQL),
     (plans.labels_local_time, plans.LABELS_LOCAL_TIME_SQL),
     (plans.sensor_daily_totals, plans.SENSOR_DAILY_TOTALS_SQL),
+    (plans.sensor_group_protocol_totals, plans.SENSOR_GROUP_PROTOCOL_TOTALS_SQL),
 ]
 
 

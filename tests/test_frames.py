@@ -162,3 +162,14 @@ def test_decrypted_frames_decode_like_originals(spark, sf001):
     first = plans.decode_latest(spark, sf001)
     assert again.exceptAll(first).count() == 0
     assert first.exceptAll(again).count() == 0
+
+
+def test_errors_by_day_add_up(spark, odd):
+    by_day = plans.frame_errors_by_day(spark, odd)
+    total = by_day.agg(F.sum("messages")).first()[0]
+    assert total == plans.frame_errors(spark, odd).count()
+    per_kind = {r["error"]: r["n"] for r in by_day.groupBy("error").agg(
+        F.sum("messages").alias("n")).collect()}
+    expected = {r["error"]: r["count"] for r in
+                plans.frame_errors(spark, odd).groupBy("error").count().collect()}
+    assert per_kind == expected
