@@ -25,18 +25,38 @@ DECRYPTION_FAILED = "decryption_failed"
 BAD_BODY = "bad_body"
 
 
-def unique_messages(messages: DataFrame, within: str | None = None) -> DataFrame:
+# Largest set of copied message coordinates (or candidate repeated values) that
+# is broadcast; beyond it the full rows are shuffled instead.
+COPY_SET_LIMIT = 1_000_000
+
+
+def unique_messages(messages: DataFrame, within: str | None = None,
+                    limit: int = COPY_SET_LIMIT) -> DataFrame:
     """One row per message, where equal (topic, partition, offset) rows are copies.
 
-    In a batch this is a shuffle on the coordinates.  On a stream, pass
-    ``within`` (a delay such as ``"1 hour"``): copies are dropped while they
-    arrive within that delay of each other by broker time, which bounds the
-    de-duplication state.
+    Batch: copies are rare (a re-landed segment), so the coordinates that occur
+    more than once are found first by an aggregate that shuffles only the small
+    coordinate keys (combined map-side).  When that set is small it is broadcast:
+    messages outside it pass without any shuffle and only the copies are
+    de-duplicated.  Otherwise all rows are de-duplicated with one shuffle.
+
+    Stream: pass ``within`` (a delay such as ``"1 hour"``): copies are dropped
+    while they arrive within that broker-time delay of each other, which bounds
+    the de-duplication state.
     """
-    if messages.isStreaming and within:
-        return (messages.withWatermark("timestamp", within)
-                .dropDuplicatesWithinWatermark(MESSAGE_ID))
-    return messages.dropDuplicates(MESSAGE_ID)
+    if messages.isStreaming:
+        if within:
+            return (messages.withWatermark("timestamp", within)
+                    .dropDuplicatesWithinWatermark(MESSAGE_ID))
+        return messages.dropDuplicates(MESSAGE_ID)
+    copied = (messages.groupBy(*MESSAGE_ID).count().where(F.col("count") > 1)
+              .select(*MESSAGE_ID, F.lit(True).alias("_copied")))
+    if copied.limit(limit + 1).count() > limit:
+        return messages.dropDuplicates(MESSAGE_ID)
+    tagged = messages.join(F.broadcast(copied), MESSAGE_ID, "left")
+    singles = tagged.where(F.col("_copied").isNull()).drop("_copied")
+    copies = tagged.where(F.col("_copied")).drop("_copied").dropDuplicates(MESSAGE_ID)
+    return singles.unionByName(copies)
 
 
 def split_frames(messages: DataFrame, column: str = "value") -> DataFrame:
@@ -154,10 +174,21 @@ def key_export_check(keys: DataFrame) -> DataFrame:
                       F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
-def repeated_values(messages: DataFrame) -> DataFrame:
-    """Values the producer wrote at two or more distinct offsets (retries)."""
-    return (messages.where(F.length("value") > 0)
-            .groupBy("value").agg(
+def repeated_values(messages: DataFrame, limit: int = COPY_SET_LIMIT) -> DataFrame:
+    """Values written at two or more distinct offsets (producer retries).
+
+    ``messages`` must hold one row per message.  Values are first grouped by a
+    64-bit hash and their length, which shuffles 12 bytes per message instead of
+    the value; only messages whose (hash, length) repeats are then grouped by the
+    exact bytes, so hash collisions never merge different values.
+    """
+    filled = messages.where(F.length("value") > 0).select(
+        "value", "timestamp", F.xxhash64("value").alias("_h"), F.length("value").alias("_n"))
+    candidates = (filled.groupBy("_h", "_n").count().where(F.col("count") >= 2)
+                  .select("_h", "_n"))
+    if candidates.limit(limit + 1).count() <= limit:
+        filled = filled.join(F.broadcast(candidates), ["_h", "_n"], "left_semi")
+    return (filled.groupBy("value").agg(
                 F.count(F.lit(1)).alias("copies"),
                 F.min("timestamp").alias("first_seen"),
                 F.max("timestamp").alias("last_seen"))

@@ -173,3 +173,21 @@ def test_errors_by_day_add_up(spark, odd):
     expected = {r["error"]: r["count"] for r in
                 plans.frame_errors(spark, odd).groupBy("error").count().collect()}
     assert per_kind == expected
+
+
+@pytest.mark.parametrize("limit", [0, 10, fr.COPY_SET_LIMIT])
+def test_unique_messages_either_way(spark, odd, limit):
+    messages = plans.tables.alert_frames(spark, odd)
+    got = fr.unique_messages(messages, limit=limit)
+    assert got.count() == messages.select("topic", "partition", "offset").distinct().count()
+    assert got.exceptAll(messages.dropDuplicates(["topic", "partition", "offset"])).count() == 0
+
+
+@pytest.mark.parametrize("limit", [0, fr.COPY_SET_LIMIT])
+def test_repeated_values_either_way(spark, odd, limit):
+    unique = plans.unique_alert_messages(spark, odd)
+    exact = (unique.where(F.length("value") > 0).groupBy("value").count()
+             .where("count >= 2"))
+    got = fr.repeated_values(unique, limit=limit)
+    assert got.count() == exact.count()
+    assert got.select("value", F.col("copies").alias("count")).exceptAll(exact).count() == 0
