@@ -178,9 +178,10 @@ def test_errors_by_day_add_up(spark, odd):
 @pytest.mark.parametrize("limit", [0, 10, fr.COPY_SET_LIMIT])
 def test_unique_messages_either_way(spark, odd, limit):
     messages = plans.tables.alert_frames(spark, odd)
-    got = fr.unique_messages(messages, limit=limit)
-    assert got.count() == messages.select("topic", "partition", "offset").distinct().count()
-    assert got.exceptAll(messages.dropDuplicates(["topic", "partition", "offset"])).count() == 0
+    cols = ["topic", "partition", "offset", "value", "key", "timestamp"]
+    got = sorted(tuple(r) for r in fr.unique_messages(messages, limit=limit).select(*cols).collect())
+    expected = sorted(set(tuple(r) for r in messages.select(*cols).collect()))
+    assert got == expected
 
 
 @pytest.mark.parametrize("limit", [0, fr.COPY_SET_LIMIT])
