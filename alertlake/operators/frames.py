@@ -38,7 +38,9 @@ def unique_messages(messages: DataFrame, within: str | None = None,
     more than once are found first by an aggregate that shuffles only the small
     coordinate keys (combined map-side).  When that set is small it is broadcast:
     messages outside it pass without any shuffle and only the copies are
-    de-duplicated.  Otherwise all rows are de-duplicated with one shuffle.
+    de-duplicated.  Otherwise all rows are de-duplicated with one shuffle.  The
+    small coordinate set is cached so it is computed once for the size check
+    and the join (a lost cache block is recomputed from its lineage).
 
     Stream: pass ``within`` (a delay such as ``"1 hour"``): copies are dropped
     while they arrive within that broker-time delay of each other, which bounds
@@ -50,8 +52,9 @@ def unique_messages(messages: DataFrame, within: str | None = None,
                     .dropDuplicatesWithinWatermark(MESSAGE_ID))
         return messages.dropDuplicates(MESSAGE_ID)
     copied = (messages.groupBy(*MESSAGE_ID).count().where(F.col("count") > 1)
-              .select(*MESSAGE_ID, F.lit(True).alias("_copied")))
-    if copied.limit(limit + 1).count() > limit:
+              .select(*MESSAGE_ID, F.lit(True).alias("_copied"))).cache()
+    if copied.count() > limit:
+        copied.unpersist()
         return messages.dropDuplicates(MESSAGE_ID)
     tagged = messages.join(F.broadcast(copied), MESSAGE_ID, "left")
     singles = tagged.where(F.col("_copied").isNull()).drop("_copied")
@@ -59,6 +62,22 @@ def unique_messages(messages: DataFrame, within: str | None = None,
     return singles.unionByName(copies)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give a small landed table at least one partition per core.
+
+    Call on a plain table scan, whose partition count is known without running
+    anything.  Large inputs already have more splits than cores and pass
+    unchanged; a table landed as one small file is spread round-robin so later
+    steps (decoding in Python above all) run on every core.
+    """
+    if scan.isStreaming:
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan
+
+
 def split_frames(messages: DataFrame, column: str = "value") -> DataFrame:
     """Add magic, schema_id, wrapped_key and body from a frame column."""
     v = F.col(column)
@@ -78,7 +97,7 @@ def key_table(keys: DataFrame) -> DataFrame:
 
 def attach_data_keys(split: DataFrame, keys: DataFrame) -> DataFrame:
     """Left-join the data key of each encrypted frame's wrapped key."""
-    return split.join(bounded_side(key_table(keys)), "wrapped_key", "left")
+    return split.join(bounded_side(key_table(keys), bound=keys), "wrapped_key", "left")
 
 
 def decrypt_bodies(keyed: DataFrame) -> DataFrame:
@@ -156,7 +175,8 @@ def wrapped_key_usage(messages: DataFrame, keys: DataFrame) -> DataFrame:
     wk = fx.wrapped_key("value")
     used = (messages.select(wk.alias("wrapped_key")).where(F.col("wrapped_key").isNotNull())
             .groupBy("wrapped_key").agg(F.count(F.lit(1)).alias("messages")))
-    known = bounded_side(keys.select("wrapped_key").distinct().withColumn("_known", F.lit(True)))
+    known = bounded_side(keys.select("wrapped_key").distinct().withColumn("_known", F.lit(True)),
+                         bound=keys)
     return used.join(known, "wrapped_key", "left").select(
         "wrapped_key", "messages", F.coalesce(F.col("_known"), F.lit(False)).alias("resolved"))
 
@@ -185,9 +205,11 @@ def repeated_values(messages: DataFrame, limit: int = COPY_SET_LIMIT) -> DataFra
     filled = messages.where(F.length("value") > 0).select(
         "value", "timestamp", F.xxhash64("value").alias("_h"), F.length("value").alias("_n"))
     candidates = (filled.groupBy("_h", "_n").count().where(F.col("count") >= 2)
-                  .select("_h", "_n"))
-    if candidates.limit(limit + 1).count() <= limit:
+                  .select("_h", "_n")).cache()
+    if candidates.count() <= limit:
         filled = filled.join(F.broadcast(candidates), ["_h", "_n"], "left_semi")
+    else:
+        candidates.unpersist()
     return (filled.groupBy("value").agg(
                 F.count(F.lit(1)).alias("copies"),
                 F.min("timestamp").alias("first_seen"),

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def bounded_side(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_side(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                 bound: DataFrame | None = None) -> DataFrame:
     """``side`` with a broadcast hint when it has at most ``limit`` rows.
 
     The count runs once on the (small) side table, never on the fact table.
+    ``bound`` is a cheaper DataFrame with at least as many rows as ``side``
+    (for example the raw table before de-duplication) to count instead.
     """
     if side.isStreaming:
         return side
-    n = side.limit(limit + 1).count()
+    n = (bound if bound is not None else side).limit(limit + 1).count()
     return F.broadcast(side) if n <= limit else side
 
 

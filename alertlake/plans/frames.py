@@ -28,7 +28,7 @@ NARROW_READER = (
 
 
 def unique_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return fr.unique_messages(tables.alert_frames(spark, folder))
+    return fr.unique_messages(fr.spread(tables.alert_frames(spark, folder)))
 
 
 def decoded_alerts(spark: SparkSession, folder: str, keep: list[str],
@@ -124,7 +124,7 @@ def decode_narrow(spark: SparkSession, folder: str) -> DataFrame:
 def decode_nested(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor status messages (nested records, arrays, maps, enums, unions) as typed columns."""
     schemas = decode.resolve_subject(tables.schema_catalog(spark, folder), STATUS_SUBJECT)
-    messages = fr.unique_messages(tables.status_frames(spark, folder))
+    messages = fr.unique_messages(fr.spread(tables.status_frames(spark, folder)))
     decoded = decode.decode_topic(messages, schemas, None, keep=["partition", "offset"])
     return decode.decoded_only(decoded)
 
