@@ -47,13 +47,19 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--trigger", default="10 seconds",
                    help="processing-time interval, or 'once' to process what is there")
     p.add_argument("--watermark", help="event-time watermark for protocol-rate")
+    p.add_argument("--max-per-trigger", type=int,
+                   help="cap per micro-batch: Kafka offsets, or landed files")
     p.add_argument("--state-partitions", type=int,
                    help="shuffle and state partitions; fixed by the checkpoint after the first start")
     return p
 
 
 def run(args: argparse.Namespace) -> None:
-    builder = SparkSession.builder.appName(f"alertlake-{args.job}")
+    # Window state is kept until a watermark evicts it, so it lives in RocksDB
+    # (on local disk, checkpointed) rather than in executor memory.
+    builder = (SparkSession.builder.appName(f"alertlake-{args.job}")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
@@ -61,9 +67,11 @@ def run(args: argparse.Namespace) -> None:
         spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
     trigger = jobs.AVAILABLE_NOW if args.trigger == "once" else {"processingTime": args.trigger}
     if args.kafka:
-        messages = topics.kafka_topic(spark, args.kafka, args.topic, args.starting)
+        cap = {"maxOffsetsPerTrigger": str(args.max_per_trigger)} if args.max_per_trigger else {}
+        messages = topics.kafka_topic(spark, args.kafka, args.topic, args.starting, **cap)
     else:
-        messages = topics.landed_stream(spark, args.tables, "alert_frames")
+        messages = topics.landed_stream(spark, args.tables, "alert_frames",
+                                        max_files_per_trigger=args.max_per_trigger)
     schemas = decode.resolve_subject(tables.schema_catalog(spark, args.tables), "alerts-value")
     decoded = jobs.decoded_stream(messages, schemas, tables.data_keys(spark, args.tables),
                                   ["partition", "offset"])
