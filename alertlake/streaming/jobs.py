@@ -66,11 +66,10 @@ def start_ingest(decoded: DataFrame, project: Callable[[DataFrame], DataFrame],
     Both outputs come from one cached micro-batch, so each message is decoded
     once.
     """
-    outputs = {
-        "rows": lambda b: project(decode.decoded_only(b)),
-        "quarantine": lambda b: b.where(F.col("error").isNotNull())
-                                 .select("partition", "offset", "error"),
-    }
+    def quarantined(batch: DataFrame) -> DataFrame:
+        return batch.where(F.col("error").isNotNull()).select("partition", "offset", "error")
+
+    outputs = {"rows": lambda b: project(decode.decoded_only(b)), "quarantine": quarantined}
     sink = batch_writer(outputs, {"rows": out, "quarantine": quarantine})
     return _start(decoded, checkpoint, trigger, foreach=sink)
 
@@ -132,7 +131,9 @@ def start_calendar_feed(alerts: DataFrame, out: str, checkpoint: str,
     """
     seconds = alerts.select("protocol", times.epoch_second("timestamp").alias("_second"))
     agg = seconds.where(F.col("_second").isNotNull()).groupBy("protocol", "_second").count()
-    rows = lambda b: b.select("protocol", *counts.calendar_columns("_second"), "count")
+    def rows(batch: DataFrame) -> DataFrame:
+        return batch.select("protocol", *counts.calendar_columns("_second"), "count")
+
     return _start(agg, checkpoint, trigger, mode="update",
                   foreach=batch_writer({"rows": rows}, {"rows": out}))
 
@@ -179,10 +180,12 @@ def start_latest_status(status: DataFrame, out: str, checkpoint: str,
     best = F.max(F.struct("reported_at", "partition", "offset", "state", "cpu_load",
                           "inline_mode"))
     agg = status.groupBy("device_id").agg(best.alias("_b"), F.count(F.lit(1)).alias("reports"))
-    rows = lambda b: b.select(
-        "device_id", F.timestamp_millis(F.col("_b.reported_at")).alias("reported_at"),
-        F.col("_b.state").alias("state"), F.col("_b.cpu_load").alias("cpu_load"),
-        F.col("_b.inline_mode").alias("inline_mode"), "reports")
+    def rows(batch: DataFrame) -> DataFrame:
+        return batch.select(
+            "device_id", F.timestamp_millis(F.col("_b.reported_at")).alias("reported_at"),
+            F.col("_b.state").alias("state"), F.col("_b.cpu_load").alias("cpu_load"),
+            F.col("_b.inline_mode").alias("inline_mode"), "reports")
+
     return _start(agg, checkpoint, trigger, mode="update",
                   foreach=batch_writer({"rows": rows}, {"rows": out}))
 
