@@ -129,23 +129,21 @@ def alert_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "output string, rows bigint")
 
 
-def stream_tail_labels(spark: SparkSession, folder: str, start: str = TAIL_START) -> DataFrame:
+def stream_tail_labels(spark: SparkSession, folder: str, start: str = TAIL_START,
+                       root: str | None = None) -> DataFrame:
     """Label only messages that arrive after ``start``, as a live tailing job does.
 
     Each partition's mark (its greatest offset appended before ``start``) is
-    recorded once at first start; a restart keeps the recorded marks and resumes
-    from the checkpoint.  On Kafka the same cut is ``startingOffsetsByTimestamp``.
+    recorded under ``root`` at first start; running again with the same ``root``
+    keeps the recorded marks and resumes from the checkpoint.  On Kafka the same
+    cut is ``startingOffsetsByTimestamp``.
     """
-    root = run_folder(spark, "stream_tail_labels")
-    marks_path = f"{root}/_marks"
-    topics.partition_marks(tables.alert_frames(spark, folder), start).write.parquet(marks_path)
-    marks = spark.read.parquet(marks_path)
+    root = root or run_folder(spark, "stream_tail_labels")
+    marks = jobs.recorded_marks(tables.alert_frames(spark, folder), start, f"{root}/_marks")
     schemas = decode.resolve_subject(tables.schema_catalog(spark, folder), ALERT_SUBJECT)
-    messages = topics.after_marks(topics.landed_stream(spark, folder, "alert_frames"), marks)
-    decoded = jobs.decoded_stream(messages, schemas, tables.data_keys(spark, folder),
-                                  ["partition", "offset"])
-    rows = jobs.text_label_rows(decode.decoded_only(decoded))
-    jobs.start_parquet_append(rows, f"{root}/labels", f"{root}/_checkpoint").awaitTermination()
+    jobs.start_tail_labels(topics.landed_stream(spark, folder, "alert_frames"), marks, schemas,
+                           tables.data_keys(spark, folder), f"{root}/labels",
+                           f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/labels")
 
 

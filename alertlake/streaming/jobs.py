@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,7 @@ from alertlake.operators import counts
 from alertlake.operators import decode
 from alertlake.operators import frames as fr
 from alertlake.sinks.streams import batch_writer
+from alertlake.sources import topics
 
 # Copies of a message (equal topic, partition, offset) are dropped while they
 # arrive within this broker-time delay of each other; it bounds the state.
@@ -190,6 +192,32 @@ def start_latest_status(status: DataFrame, out: str, checkpoint: str,
                   foreach=batch_writer({"rows": rows}, {"rows": out}))
 
 
+def recorded_marks(landed: DataFrame, start, path: str) -> DataFrame:
+    """Partition marks for tailing, recorded at ``path`` at first start only.
+
+    A restart reads the recorded marks back, whatever ``start`` it is given, so
+    it resumes from its checkpoint rather than from a new cut.
+    """
+    spark = landed.sparkSession
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    topics.partition_marks(landed, start).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def start_tail_labels(messages: DataFrame, marks: DataFrame, schemas: decode.SubjectSchemas,
+                      keys: DataFrame | None, out: str, checkpoint: str,
+                      trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Label only messages above their partition's mark (tailing a topic)."""
+    tailed = topics.after_marks(messages, marks)
+    decoded = decoded_stream(tailed, schemas, keys, ["partition", "offset"])
+    return start_parquet_append(text_label_rows(decode.decoded_only(decoded)), out,
+                                checkpoint, trigger)
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; when one fails, stop the others and raise its error."""
     pending = list(queries)

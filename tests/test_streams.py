@@ -149,3 +149,11 @@ def test_replayed_batch_overwrites_its_folder(spark, scratch):
     write(df, 0)
     write(df, 1)
     assert sink.appended(spark, folder).count() == 2
+
+
+def test_tail_restart_keeps_first_marks(spark, sf001, scratch):
+    root = os.path.join(scratch, "tail-restart")
+    first = plans.stream_tail_labels(spark, sf001, root=root).count()
+    again = plans.stream_tail_labels(spark, sf001, start="2024-11-09 00:00:00", root=root)
+    assert again.count() == first
+    assert again.select("partition", "offset").distinct().count() == first
