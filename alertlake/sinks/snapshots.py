@@ -49,7 +49,11 @@ def log_batches(spark: SparkSession, changes: DataFrame, log: str) -> None:
     per_batch = (pending.groupBy("batch_id", "key").agg(best.alias("_w"))
                  .select("batch_id", "key", F.col("_w.written_at").alias("written_at"),
                          F.col("_w._value").alias("value")))
-    (per_batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Range-partitioning the reduced rows on (batch_id, key) gives each task a
+    # few whole batches, so each batch lands in few files, while a very large
+    # batch is still split across tasks by key range.
+    (per_batch.repartitionByRange("batch_id", "key")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(log))
 
 
