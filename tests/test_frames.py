@@ -192,3 +192,43 @@ def test_repeated_values_either_way(spark, odd, limit):
     got = fr.repeated_values(unique, limit=limit)
     assert got.count() == exact.count()
     assert got.select("value", F.col("copies").alias("count")).exceptAll(exact).count() == 0
+
+
+KEY_V1 = json.dumps({"type": "record", "name": "AlertKey",
+                     "fields": [{"name": "device_id", "type": "string"}]})
+
+
+def _key_frame(device):
+    raw = device.encode()
+    return b"\x00\x00\x00\x00\x0a" + bytes([len(raw) * 2]) + raw
+
+
+def test_key_value_mismatch_and_lag_on_built_frames(spark, scratch):
+    import datetime as dt
+    import os
+
+    from alertlake.sources.tables import table_path
+
+    folder = os.path.join(scratch, "built-frames")
+    event = 1526547295.987654
+    broker = [event + 5, event + 30, event + 4000, event - 2]
+    rows = [(_key_frame(k), b"\x00" + ID1 + BODY, "alerts", 0, off,
+             dt.datetime.fromtimestamp(t, dt.timezone.utc).replace(tzinfo=None), 0)
+            for off, (k, t) in enumerate(zip(["s1", "S1", "s1 ", "s2"], broker))]
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, "
+              "timestamp timestamp, timestampType int")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(table_path(folder, "alert_frames"))
+    spark.createDataFrame([("alerts-value", 1, 1, ALERT_V1), ("alerts-key", 1, 10, KEY_V1)],
+                          "subject string, version int, schema_id int, schema_json string") \
+        .write.parquet(table_path(folder, "schema_catalog"))
+    spark.createDataFrame([(WRAPPED, TEST_KEY)], "wrapped_key binary, data_key binary") \
+        .write.parquet(table_path(folder, "data_keys"))
+    mismatch = sorted((r["offset"], r["key_device"], r["value_device"])
+                      for r in plans.key_value_mismatch(spark, folder).collect())
+    assert mismatch == [(1, "S1", "s1"), (2, "s1 ", "s1"), (3, "s2", "s1")]
+    lag = plans.late_alert_lag(spark, folder).collect()
+    assert len(lag) == 1
+    r = lag[0]
+    assert (r["device_id"], r["messages"], r["late_10s"], r["late_60s"], r["late_1h"],
+            r["ahead"]) == ("s1", 4, 2, 1, 1, 1)
+    assert abs(r["max_lag_seconds"] - 4000) < 1e-3
