@@ -157,3 +157,15 @@ def test_tail_restart_keeps_first_marks(spark, sf001, scratch):
     again = plans.stream_tail_labels(spark, sf001, start="2024-11-09 00:00:00", root=root)
     assert again.count() == first
     assert again.select("partition", "offset").distinct().count() == first
+
+
+def test_console_sink_prints_changed_totals(spark, scratch):
+    root = os.path.join(scratch, "console")
+    source = _sequence_folder(spark, root)
+    stream = topics.folder_stream(spark, source, "timestamp string, protocol string",
+                                  max_files_per_trigger=1)
+    query = jobs.start_protocol_console(stream, f"{root}/ckpt")
+    query.awaitTermination()
+    assert query.exception() is None
+    batches = {p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0}
+    assert batches == {0, 1, 2, 3}
