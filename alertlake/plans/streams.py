@@ -207,6 +207,15 @@ def stream_events_restart(spark: SparkSession, folder: str, restarts: int = 2) -
     return spark.read.parquet(f"{root}/events")
 
 
+def sensor_group_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts per registered sensor group and protocol, kept as running totals by a stream."""
+    root = run_folder(spark, "sensor_group_totals_stream")
+    alerts = decode.decoded_only(_decoded_alerts(spark, folder, ["partition", "offset"]))
+    jobs.start_sensor_group_totals(alerts, tables.sensors(spark, folder), f"{root}/totals",
+                                   f"{root}/_checkpoint").awaitTermination()
+    return sink.latest_snapshot(spark, f"{root}/totals")
+
+
 def sensor_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Latest decoded status report per sensor, kept by a stream as an upserted table."""
     root = run_folder(spark, "sensor_latest_status")

@@ -26,6 +26,7 @@ from alertlake.operators import alerts as ops
 from alertlake.operators import counts
 from alertlake.operators import decode
 from alertlake.operators import frames as fr
+from alertlake.operators.joins import bounded_side
 from alertlake.sinks.streams import batch_writer
 from alertlake.sources import topics
 
@@ -159,6 +160,20 @@ def start_running_totals(alerts: DataFrame, folders: dict[str, str], checkpoint:
                   foreach=batch_writer(outputs, folders))
 
 
+def start_sensor_group_totals(alerts: DataFrame, sensors: DataFrame, out: str, checkpoint: str,
+                              trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Running alerts per registered sensor group and protocol, one snapshot per trigger.
+
+    The registry is a static side of a stream-static join (broadcast after a
+    size check); each trigger re-emits the complete totals to its batch folder.
+    """
+    groups = bounded_side(sensors.select("device_id", "sensor_group"))
+    rows = alerts.select("device_id", "protocol").join(groups, "device_id")
+    totals = rows.groupBy("sensor_group", "protocol").agg(F.count(F.lit(1)).alias("alerts"))
+    return _start(totals, checkpoint, trigger, mode="complete",
+                  foreach=batch_writer({"rows": lambda b: b}, {"rows": out}))
+
+
 def start_json_archive(alerts: DataFrame, out: str, checkpoint: str,
                        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Append every decoded alert, unconverted, as JSON lines (exactly-once file sink)."""

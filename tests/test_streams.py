@@ -169,3 +169,10 @@ def test_console_sink_prints_changed_totals(spark, scratch):
     assert query.exception() is None
     batches = {p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0}
     assert batches == {0, 1, 2, 3}
+
+
+def test_sensor_group_totals_stream_equals_batch(spark, sf001):
+    decoded = frames.decode_latest(spark, sf001)
+    expected = counts.sensor_group_totals(decoded, tables.sensors(spark, sf001)).select(
+        "sensor_group", "protocol", "alerts")
+    same(plans.sensor_group_totals_stream(spark, sf001), expected)
