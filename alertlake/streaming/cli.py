@@ -7,7 +7,7 @@ One machine::
 
 Cluster (the master comes from spark-submit)::
 
-    spark-submit --py-files alertlake.zip -m alertlake.streaming.cli labels-epoch \\
+    spark-submit --py-files alertlake.zip alertlake/streaming/cli.py labels-epoch \\
         --kafka broker1:9092 --topic alerts --starting earliest --tables /shared/side \\
         --out /shared/labels --checkpoint /shared/ckpt/labels
 
