@@ -60,6 +60,7 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary):
         v = self.vocabulary = vocabulary
         self.ids = {p: i for i, p in enumerate(v.pieces) if v.plain[i]}
+        self.ranks = {p: v.scores[i] for p, i in self.ids.items()}
         self.matches = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             self.matches.add_word(piece, (i, len(piece)))
@@ -72,14 +73,16 @@ class Codec:
 
     def _merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best pair until none is left."""
-        parts = list(text)
+        parts, ranks = list(text), self.ranks
         while True:
-            best = max(((self.vocabulary.scores[i], -k) for k, pair in enumerate(zip(parts, parts[1:]))
-                        if (i := self.ids.get(pair[0] + pair[1])) is not None), default=None)
-            if best is None:
+            best = at = None
+            for k in range(len(parts) - 1):
+                rank = ranks.get(parts[k] + parts[k + 1])
+                if rank is not None and (best is None or rank > best):
+                    best, at = rank, k
+            if at is None:
                 return parts
-            k = -best[1]
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether ``right`` may come after ``left``; -1 stands for the start."""
@@ -90,19 +93,22 @@ class Codec:
             fits = self.follows[key] = self._merged("".join(parts)) == parts
         return fits
 
-    def _ids(self, text: str) -> list[int]:
-        """Ids of a stretch all of whose characters are pieces."""
+    def _ids(self, text: str) -> list[int] | None:
+        """Ids of a stretch; None if a character of it is no piece."""
         last, size = [-1] * (len(text) + 1), [0] * (len(text) + 1)
         follows, may_follow = self.follows, self._may_follow
         for end, (piece, n) in self.matches.iter(text):
             end += 1
-            if size[end]:
+            start = end - n
+            if size[end] or start and not size[start]:
                 continue
-            left = last[end - n]
+            left = last[start]
             fits = follows.get(left << 20 | piece if left >= 0 else ~piece)
             if may_follow(left, piece) if fits is None else fits:
                 last[end], size[end] = piece, n
         out, at = [], len(text)
+        if at and not size[at]:
+            return None
         while at:
             out.append(last[at])
             at -= size[at]
@@ -110,18 +116,21 @@ class Codec:
 
     def _stretch(self, text: str) -> bytes:
         """Packed ids of a stretch; characters that are no piece become their bytes."""
-        out, run = array("I"), ""
-        for c in text.replace(" ", SPACE):
-            if c in self.ids:
-                run += c
-                continue
-            out.extend(self._ids(run))
-            out.extend(self.vocabulary.byte_ids[b] for b in c.encode())
-            run = ""
-        out.extend(self._ids(run))
+        spaced = text.replace(" ", SPACE)
+        found = self._ids(spaced)
+        if found is None:
+            found, run = [], ""
+            for c in spaced:
+                if c in self.ids:
+                    run += c
+                else:
+                    found += self._ids(run)
+                    found += [self.vocabulary.byte_ids[b] for b in c.encode()]
+                    run = ""
+            found += self._ids(run)
         if len(self.known) >= _CACHE:
             self.known.clear()
-        packed = self.known[text] = out.tobytes()
+        packed = self.known[text] = array("I", found).tobytes()
         return packed
 
     def encode(self, text: str | None) -> array:
