@@ -157,6 +157,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_per_group(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` without those that have a near-duplicate of smaller id in their group.  Rows without an id stay."""
+    surplus = near_duplicates(docs, words, max_bits).where("doc_id != component_id").select("doc_id")
+    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_duplicates(spark, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_duplicates(read_table(spark, folder, "documents"))

@@ -11,7 +11,6 @@ tells most about the label; these two bounds keep the model small at any corpus
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,19 +31,20 @@ MIN_DOCS, MIN_CHI2 = 3, 40.0
 FACTORS = 4
 #: Pull of all weights towards zero, which a term of few documents cannot outweigh.
 PULL = 5e-4
-_WORD = re.compile(r"\w+")
+_PARTING = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _BEGINNINGS = (3, 4, 5, 6)
 _CACHE = 300_000
 
 
-def word_terms(word: str) -> set[int]:
+def word_terms(word: bytes) -> set[int]:
     """Hashes of a lower-case word and of its beginnings of three to six letters."""
-    return {zlib.crc32(word.encode("utf-8", "replace"))} | {
-        zlib.crc32(f"^{word[:n]}".encode("utf-8", "replace")) for n in _BEGINNINGS if len(word) >= n}
+    letters = word.decode("utf-8")
+    return {zlib.crc32(word)} | {zlib.crc32(f"^{letters[:n]}".encode()) for n in _BEGINNINGS if len(letters) >= n}
 
 
-def words(text: str | None) -> set[str]:
-    return set(_WORD.findall((text or "").lower()))
+def words(text: str | None) -> set[bytes]:
+    """The distinct words of a text in lower case; ASCII characters other than letters and digits part them."""
+    return set((text or "").lower().encode("utf-8", "replace").translate(_PARTING).split())
 
 
 @dataclass
@@ -64,10 +64,10 @@ class Model:
 
     def scorer(self):
         """A function from a text to its score between 0 and 1."""
-        known: dict[str, tuple[int, ...]] = {}
+        known: dict[bytes, tuple[int, ...]] = {}
         find = self.terms.get
 
-        def rows(word: str) -> tuple[int, ...]:
+        def rows(word: bytes) -> tuple[int, ...]:
             found = tuple(i for i in map(find, word_terms(word)) if i is not None)
             if len(known) >= _CACHE:
                 known.clear()
@@ -173,19 +173,32 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(each, f"doc_id {kind}, score double")
 
 
+def without_toxic(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, with all their columns."""
+    ship_package(docs.sparkSession)
+    at = docs.columns.index("text")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = model.scorer()
+        for batch in batches:
+            yield batch.filter(pa.array([score(t.as_py()) < limit for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(each, docs.schema)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Every fifth document by checksum of its id; its label is never learnt from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fitted(spark, folder: str) -> Model:
-    """The model from the labelled documents of ``folder`` that aren't held out."""
-    labels = read_table(spark, folder, "labels").where(~is_held_out(F.col("doc_id")))
-    return train(read_table(spark, folder, "documents"), labels)
+def fitted(docs: DataFrame, folder: str) -> Model:
+    """The model from those ``docs`` that have a label in ``folder`` and aren't held out."""
+    return train(docs, read_table(docs.sparkSession, folder, "labels").where(~is_held_out(F.col("doc_id"))))
 
 
 def document_toxicity(spark, folder: str) -> DataFrame:
     """Toxicity score and decision for every document."""
-    scored = score_documents(read_table(spark, folder, "documents"), fitted(spark, folder))
+    docs = read_table(spark, folder, "documents")
+    scored = score_documents(docs, fitted(docs, folder))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
