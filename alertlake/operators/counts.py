@@ -200,16 +200,15 @@ def unregistered_sensors(alerts: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def distinct_sources_per_hour(alerts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct source addresses per sensor and UTC hour (HyperLogLog++).
+def distinct_sources_per_hour(alerts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct source addresses per sensor and UTC hour (HyperLogLog).
 
-    ``rsd`` is the relative standard deviation of the sketch; its buffer has a
-    fixed size per group, so a hot sensor costs no more memory than a quiet one.
+    A sketch has at most ``2 ** lg_k`` registers and counts small groups exactly, so a hot sensor costs no more memory than a quiet one.
     """
     hours = _seconds(alerts, "device_id", "src_ip").select(
         "device_id", "src_ip", (F.col("_second") - F.pmod("_second", F.lit(3600))).alias("_hour"))
     est = hours.groupBy("device_id", "_hour").agg(
-        F.approx_count_distinct("src_ip", rsd).alias("sources"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("src_ip", lg_k)), F.lit(0)).alias("sources"))
     return est.select("device_id", times.second_instant("_hour").alias("hour"),
                       F.col("sources").cast("double").alias("sources"))
 
@@ -248,3 +247,45 @@ def sensor_group_totals(alerts: DataFrame, sensors: DataFrame) -> DataFrame:
         F.min("_t").alias("first_seen"),
         F.max("_t").alias("last_seen"),
     )
+
+
+def multi_sensor_sources(alerts: DataFrame) -> DataFrame:
+    """Per UTC date: source addresses with alerts from two or more sensors.
+
+    Device ids that differ in case or outer spaces are one sensor.  Rows are first reduced
+    per date, source and sensor, so a busy source is counted in parts.
+    """
+    device = F.lower(F.trim("device_id")).alias("_device")
+    rows = _seconds(alerts, "src_ip", device).where("src_ip IS NOT NULL AND _device IS NOT NULL")
+    day = F.to_date(times.utc_wall_clock("_second")).alias("event_date")
+    per_sensor = rows.groupBy(day, "src_ip", "_device").agg(
+        F.count("*").alias("_n"), F.min("_second").alias("_from"), F.max("_second").alias("_to"))
+    return (per_sensor.groupBy("event_date", "src_ip")
+            .agg(F.count("*").alias("sensors"), F.sum("_n").alias("alerts"),
+                 times.second_instant(F.min("_from")).alias("first_seen"),
+                 times.second_instant(F.max("_to")).alias("last_seen"))
+            .where("sensors >= 2"))
+
+
+def alert_incidents(alerts: DataFrame, gap: int = 300) -> DataFrame:
+    """Runs of alerts of one rule at one sensor in which no pause is longer than ``gap`` seconds.
+
+    Only the distinct seconds of a series are put in order, so a flood of alerts costs no
+    more there than one alert a second.
+    """
+    series = ["device_id", "sig_gen", "sig_id"]
+    per_source = _seconds(alerts, *series, "src_ip").groupBy(*series, "_second", "src_ip").agg(F.count("*").alias("_n"))
+    in_time = Window.partitionBy(*series).orderBy("_second")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pause = F.col("_second") - F.lag("_second").over(in_time)
+    starts = (per_source.select(*series, "_second").distinct()
+              .withColumn("_new", F.when(pause.isNull() | (pause > gap), F.col("_second")))
+              .withColumn("_start", F.max("_new").over(so_far)))
+    key = F.struct(*series, "_second")
+    rows = per_source.withColumn("_key", key).join(
+        starts.select(key.alias("_at"), "_start"), F.col("_key").eqNullSafe(F.col("_at")))
+    per_incident = rows.groupBy(*series, "_start", "src_ip").agg(F.sum("_n").alias("_n"), F.max("_second").alias("_end"))
+    return per_incident.groupBy(*series, "_start").agg(
+        F.max("_end").alias("_end"), F.sum("_n").alias("alerts"), F.count("src_ip").alias("sources")).select(
+        *series, times.second_instant("_start").alias("started_at"), times.second_instant("_end").alias("ended_at"),
+        "alerts", "sources")

@@ -1,7 +1,7 @@
 """Decoding topic frames into typed records.
 
 Writer and reader schemas are resolved once, on the driver, from the schema
-catalog table (a registry snapshot, bounded in size and checked).  Frames are
+catalog table (one subject's registered versions).  Frames are
 split, keyed and decrypted with built-in expressions; only the Avro body step
 runs in Python, inside ``mapInArrow`` so bodies move in Arrow batches and each
 task compiles one reader per writer schema id.  Pass-through columns are handed
@@ -24,9 +24,6 @@ from alertlake.deploy import ship_package
 from alertlake.functions import avro
 from alertlake.operators import frames as fr
 
-# Largest schema catalog collected to the driver.
-CATALOG_ROW_LIMIT = 100_000
-
 
 @dataclass(frozen=True)
 class SubjectSchemas:
@@ -52,10 +49,7 @@ def resolve_subject(catalog: DataFrame, subject: str, version: int | None = None
     The reader is ``reader`` if given, else ``version``, else the latest version.
     """
     rows = (catalog.where(F.col("subject") == F.lit(subject))
-            .select("version", "schema_id", "schema_json").distinct()
-            .limit(CATALOG_ROW_LIMIT + 1).collect())
-    if len(rows) > CATALOG_ROW_LIMIT:
-        raise ValueError(f"schema catalog has over {CATALOG_ROW_LIMIT} rows for {subject}")
+            .select("version", "schema_id", "schema_json").distinct().collect())
     if not rows:
         raise ValueError(f"subject {subject} is not in the schema catalog")
     writers = {r["schema_id"]: r["schema_json"] for r in rows}

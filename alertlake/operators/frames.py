@@ -9,7 +9,7 @@ key material never reaches an output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.functions import frames as fx
@@ -25,57 +25,29 @@ DECRYPTION_FAILED = "decryption_failed"
 BAD_BODY = "bad_body"
 
 
-# Largest set of copied message coordinates (or candidate repeated values) that
-# is broadcast; beyond it the full rows are shuffled instead.
-COPY_SET_LIMIT = 1_000_000
+def unique_messages(messages: DataFrame) -> DataFrame:
+    """One row per message of a landed topic, where equal (topic, partition, offset) rows are copies.
 
+    Batch, over a Parquet scan: copies come in runs (a segment landed twice).  An aggregate over
+    the coordinates alone finds every copy but one by file and row, and runs of such rows are
+    joined away, so message values are read once and don't move between tasks.
 
-def unique_messages(messages: DataFrame, within: str | None = None,
-                    limit: int = COPY_SET_LIMIT) -> DataFrame:
-    """One row per message, where equal (topic, partition, offset) rows are copies.
-
-    Batch: copies are rare (a re-landed segment), so the coordinates that occur
-    more than once are found first by an aggregate that shuffles only the small
-    coordinate keys (combined map-side).  When that set is small it is broadcast:
-    messages outside it pass without any shuffle and only the copies are
-    de-duplicated.  Otherwise all rows are de-duplicated with one shuffle.  The
-    small coordinate set is cached so it is computed once for the size check
-    and the join (a lost cache block is recomputed from its lineage).
-
-    Stream: pass ``within`` (a delay such as ``"1 hour"``): copies are dropped
-    while they arrive within that broker-time delay of each other, which bounds
-    the de-duplication state.
+    Stream: copies are dropped however far apart they arrive, which keeps every message's
+    coordinates as state.  A broker never repeats an offset, so live topics don't need this step.
     """
-    if messages.isStreaming:
-        if within:
-            return (messages.withWatermark("timestamp", within)
-                    .dropDuplicatesWithinWatermark(MESSAGE_ID))
+    if messages.isStreaming or not messages.inputFiles():
         return messages.dropDuplicates(MESSAGE_ID)
-    copied = (messages.groupBy(*MESSAGE_ID).count().where(F.col("count") > 1)
-              .select(*MESSAGE_ID, F.lit(True).alias("_copied"))).cache()
-    if copied.count() > limit:
-        copied.unpersist()
-        return messages.dropDuplicates(MESSAGE_ID)
-    tagged = messages.join(F.broadcast(copied), MESSAGE_ID, "left")
-    singles = tagged.where(F.col("_copied").isNull()).drop("_copied")
-    copies = tagged.where(F.col("_copied")).drop("_copied").dropDuplicates(MESSAGE_ID)
-    return singles.unionByName(copies)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give a small landed table at least one partition per core.
-
-    Call on a plain table scan, whose partition count is known without running
-    anything.  Large inputs already have more splits than cores and pass
-    unchanged; a table landed as one small file is spread round-robin so later
-    steps (decoding in Python above all) run on every core.
-    """
-    if scan.isStreaming:
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < cores:
-        return scan.repartition(cores)
-    return scan
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    places = messages.select(*MESSAGE_ID, place.alias("_place"))
+    copied = places.groupBy(*MESSAGE_ID).agg(F.min("_place").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    surplus = places.join(copied, MESSAGE_ID).where("_place != _first").select("_place.file", "_place.row")
+    in_file = Window.partitionBy("file").orderBy("row")
+    runs = (surplus.withColumn("run", F.col("row") - F.row_number().over(in_file)).groupBy("file", "run")
+            .agg(F.min("row").alias("_from"), F.max("row").alias("_to")).select(F.col("file").alias("_file"), "_from", "_to")
+            .cache())
+    runs.count()  # so that the planner knows how small the runs are and broadcasts them if it may
+    inside = (F.col("_place.file") == F.col("_file")) & F.col("_place.row").between(F.col("_from"), F.col("_to"))
+    return messages.withColumn("_place", place).join(runs, inside, "left_anti").drop("_place")
 
 
 def split_frames(messages: DataFrame, column: str = "value") -> DataFrame:
@@ -194,7 +166,7 @@ def key_export_check(keys: DataFrame) -> DataFrame:
                       F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
-def repeated_values(messages: DataFrame, limit: int = COPY_SET_LIMIT) -> DataFrame:
+def repeated_values(messages: DataFrame) -> DataFrame:
     """Values written at two or more distinct offsets (producer retries).
 
     ``messages`` must hold one row per message.  Values are first grouped by a
@@ -205,11 +177,8 @@ def repeated_values(messages: DataFrame, limit: int = COPY_SET_LIMIT) -> DataFra
     filled = messages.where(F.length("value") > 0).select(
         "value", "timestamp", F.xxhash64("value").alias("_h"), F.length("value").alias("_n"))
     candidates = (filled.groupBy("_h", "_n").count().where(F.col("count") >= 2)
-                  .select("_h", "_n")).cache()
-    if candidates.count() <= limit:
-        filled = filled.join(F.broadcast(candidates), ["_h", "_n"], "left_semi")
-    else:
-        candidates.unpersist()
+                  .select("_h", "_n"))
+    filled = filled.join(candidates, ["_h", "_n"], "left_semi")
     return (filled.groupBy("value").agg(
                 F.count(F.lit(1)).alias("copies"),
                 F.min("timestamp").alias("first_seen"),

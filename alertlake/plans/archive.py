@@ -328,3 +328,34 @@ SELECT s.sensor_group, a.protocol, count(*) AS alerts, count(DISTINCT a.device_i
 FROM {_TIMED} a JOIN sensors s ON a.device_id = s.device_id
 GROUP BY s.sensor_group, a.protocol
 """
+
+
+def multi_sensor_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Source addresses that set off alerts at several sensors on one day, a sign of a wider attack."""
+    return counts.multi_sensor_sources(tables.alert_archive(spark, folder))
+
+
+MULTI_SENSOR_SOURCES_SQL = f"""
+SELECT CAST({instant('second')} AS DATE) AS event_date, src_ip, count(DISTINCT lower(trim(device_id))) AS sensors,
+       count(*) AS alerts, {instant('min(second)')} AS first_seen, {instant('max(second)')} AS last_seen
+FROM {_TIMED} WHERE second IS NOT NULL AND src_ip IS NOT NULL AND device_id IS NOT NULL
+GROUP BY ALL HAVING sensors >= 2
+"""
+
+
+def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Floods of repeated alerts condensed into incidents: runs of one rule at one sensor without a long pause."""
+    return counts.alert_incidents(tables.alert_archive(spark, folder))
+
+
+ALERT_INCIDENTS_SQL = f"""
+WITH paused AS (
+    SELECT *, coalesce(second - lag(second) OVER series > 300, true) AS new FROM {_TIMED} WHERE second IS NOT NULL
+    WINDOW series AS (PARTITION BY device_id, sig_gen, sig_id ORDER BY second)),
+numbered AS (
+    SELECT *, sum(CAST(new AS INT)) OVER (PARTITION BY device_id, sig_gen, sig_id ORDER BY second, new DESC
+                                          ROWS UNBOUNDED PRECEDING) AS incident FROM paused)
+SELECT device_id, sig_gen, sig_id, {instant('min(second)')} AS started_at, {instant('max(second)')} AS ended_at,
+       count(*) AS alerts, count(DISTINCT src_ip) AS sources
+FROM numbered GROUP BY device_id, sig_gen, sig_id, incident
+"""

@@ -6,7 +6,7 @@ retries at new offsets are separate messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertlake.functions import times
@@ -28,7 +28,7 @@ NARROW_READER = (
 
 
 def unique_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return fr.unique_messages(fr.spread(tables.alert_frames(spark, folder)))
+    return fr.unique_messages(tables.alert_frames(spark, folder))
 
 
 def decoded_alerts(spark: SparkSession, folder: str, keep: list[str],
@@ -124,7 +124,7 @@ def decode_narrow(spark: SparkSession, folder: str) -> DataFrame:
 def decode_nested(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor status messages (nested records, arrays, maps, enums, unions) as typed columns."""
     schemas = decode.resolve_subject(tables.schema_catalog(spark, folder), STATUS_SUBJECT)
-    messages = fr.unique_messages(fr.spread(tables.status_frames(spark, folder)))
+    messages = fr.unique_messages(tables.status_frames(spark, folder))
     decoded = decode.decode_topic(messages, schemas, None, keep=["partition", "offset"])
     return decode.decoded_only(decoded)
 
@@ -158,8 +158,8 @@ FROM schema_catalog GROUP BY subject
 
 def writer_schema_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and decoding failures per magic byte and writer schema id."""
-    decoded = decoded_alerts(spark, folder, keep=["magic", "schema_id", "broker_time", "value"])
-    usable = decoded.where(F.length("value") >= 5)
+    decoded = decoded_alerts(spark, folder, keep=["magic", "schema_id", "broker_time"])
+    usable = decoded.where(F.col("schema_id").isNotNull())
     return usable.groupBy("magic", "schema_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.col("error")).alias("undecodable"),
@@ -263,3 +263,32 @@ SELECT topic, partition, min("offset") AS min_offset, max("offset") AS max_offse
        min(timestamp) AS first_seen, max(timestamp) AS last_seen
 FROM r GROUP BY topic, partition
 """
+
+
+def decode_errors_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable alert messages per sensor named in the message key, to find misconfigured sensors.
+
+    ``messages`` counts all of a sensor's messages.  Null and undecodable keys form one group.
+    """
+    schemas = decode.resolve_subject(tables.schema_catalog(spark, folder), KEY_SUBJECT)
+    values = decoded_alerts(spark, folder, keep=["key"]).select("key", F.col("error").alias("value_error"))
+    keyed = decode.decode_topic(values, schemas, None, keep=["value_error"], column="key")
+    counted = keyed.groupBy("device_id", F.col("value_error").alias("error")).agg(F.count("*").alias("errors"))
+    # One row per sensor and kind of error is left, so this window is small.
+    everything = F.sum("errors").over(Window.partitionBy("device_id"))
+    return counted.withColumn("messages", everything).where(F.col("error").isNotNull())
+
+
+def sensor_outages(spark: SparkSession, folder: str, limit: int = 3600) -> DataFrame:
+    """When registered sensors fell silent for over ``limit`` seconds, or never reported.
+
+    An outage that lasts until the last message of any sensor has no end.
+    """
+    sensors = tables.sensors(spark, folder).select("device_id")
+    reports = decode_nested(spark, folder).select("device_id", F.timestamp_millis("reported_at").alias("silent_from"))
+    reports = reports.where("silent_from IS NOT NULL").distinct()
+    end = tables.status_frames(spark, folder).agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    following = F.lead("silent_from").over(Window.partitionBy("device_id").orderBy("silent_from"))
+    silence = F.coalesce(F.unix_micros("silent_until"), F.lit(end)) - F.unix_micros("silent_from")
+    spans = reports.withColumn("silent_until", following)
+    return sensors.join(spans, "device_id", "left").where(F.col("silent_from").isNull() | (silence > limit * 1_000_000))

@@ -30,7 +30,7 @@ TAIL_START = "2024-11-03 00:00:00"
 def _decoded_alerts(spark: SparkSession, folder: str, keep: list[str]) -> DataFrame:
     schemas = decode.resolve_subject(tables.schema_catalog(spark, folder), ALERT_SUBJECT)
     messages = topics.landed_stream(spark, folder, "alert_frames")
-    return jobs.decoded_stream(messages, schemas, tables.data_keys(spark, folder), keep)
+    return jobs.decoded_stream(messages, schemas, tables.data_keys(spark, folder), keep, landed=True)
 
 
 def _ingest(spark: SparkSession, folder: str, job: str, project) -> DataFrame:
@@ -97,8 +97,7 @@ def raw_alert_archive(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "raw_alert_archive")
     alerts = decode.decoded_only(_decoded_alerts(spark, folder, ["partition", "offset"]))
     schema = alerts.select("partition", "offset", *jobs.RECORD_COLUMNS).schema
-    for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
-        jobs.start_json_archive(alerts, f"{root}/archive", f"{root}/_checkpoint").awaitTermination()
+    jobs.start_json_archive(alerts, f"{root}/archive", f"{root}/_checkpoint").awaitTermination()
     return spark.read.schema(schema).json(f"{root}/archive")
 
 
@@ -120,7 +119,7 @@ def alert_fan_out(spark: SparkSession, folder: str) -> DataFrame:
         jobs.start_parquet_append(ops.flow_labels_text(decoded, keep=["partition", "offset"]),
                                   f"{root}/labels", f"{root}/_checkpoint/labels"),
         jobs.start_json_archive(decoded, f"{root}/archive", f"{root}/_checkpoint/archive"),
-        jobs.start_running_totals(decoded, totals, f"{root}/_checkpoint/totals", documents=False),
+        *[jobs.start_running_totals(decoded, {k: totals[k]}, f"{root}/_checkpoint/{k}_totals", documents=False) for k in KINDS],
     ]
     jobs.await_all(started)
     rows = [("labels", spark.read.parquet(f"{root}/labels").count()),
@@ -143,7 +142,7 @@ def stream_tail_labels(spark: SparkSession, folder: str, start: str = TAIL_START
     schemas = decode.resolve_subject(tables.schema_catalog(spark, folder), ALERT_SUBJECT)
     jobs.start_tail_labels(topics.landed_stream(spark, folder, "alert_frames"), marks, schemas,
                            tables.data_keys(spark, folder), f"{root}/labels",
-                           f"{root}/_checkpoint").awaitTermination()
+                           f"{root}/_checkpoint", landed=True).awaitTermination()
     return spark.read.parquet(f"{root}/labels")
 
 
@@ -222,6 +221,6 @@ def sensor_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     schemas = decode.resolve_subject(tables.schema_catalog(spark, folder), STATUS_SUBJECT)
     messages = topics.landed_stream(spark, folder, "status_frames")
     status = decode.decoded_only(jobs.decoded_stream(messages, schemas, None,
-                                                     ["partition", "offset"]))
+                                                     ["partition", "offset"], landed=True))
     jobs.start_latest_status(status, f"{root}/table", f"{root}/_checkpoint").awaitTermination()
     return sink.last_per_group(spark, f"{root}/table", ["device_id"])

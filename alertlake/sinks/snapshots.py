@@ -24,31 +24,32 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _applied_through(spark: SparkSession, log: str) -> int | None:
-    """Highest batch id already in the log, or None for an empty log."""
-    try:
-        logged = spark.read.parquet(log)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return logged.agg(F.max("batch_id").alias("b")).first()["b"]
+def _batch_marks(rows: DataFrame) -> DataFrame:
+    """Per batch id: number and checksum of its reduced changes."""
+    row = F.xxhash64("key", "written_at", F.col("value").isNull(), "value")
+    return rows.groupBy("batch_id").agg(F.count("*").alias("_rows"), F.bit_xor(row).alias("_sum"))
 
 
 def log_batches(spark: SparkSession, changes: DataFrame, log: str) -> None:
-    """Append pending change batches to the log, one partition per batch id.
+    """Write change batches to the log, one partition per batch id.
 
     Each batch is reduced to its winning change per key (latest ``written_at``,
-    non-null, larger value).  Only batches above the log's highest batch id are
-    written; a batch written again replaces its own partition.
+    non-null, larger value).  Batches that the log already holds unchanged are
+    skipped; a missing batch is added, and one retried with other changes
+    replaces its own partition.
     """
-    done = _applied_through(spark, log)
-    pending = changes if done is None else changes.where(F.col("batch_id") > F.lit(done))
     best = F.max(F.struct("written_at", F.col("value").isNotNull().alias("_has"),
                           F.col("value").alias("_value")))
-    per_batch = (pending.groupBy("batch_id", "key").agg(best.alias("_w"))
-                 .select("batch_id", "key", F.col("_w.written_at").alias("written_at"),
-                         F.col("_w._value").alias("value")))
+    per_batch = (changes.groupBy("batch_id", "key").agg(best.alias("_w"))
+                 .select(F.col("batch_id").cast("bigint").alias("batch_id"), "key",
+                         F.col("_w.written_at").alias("written_at"), F.col("_w._value").alias("value")))
+    try:
+        logged = spark.read.parquet(log).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        done = _batch_marks(per_batch).join(_batch_marks(logged), ["batch_id", "_rows", "_sum"]).select("batch_id")
+        per_batch = per_batch.join(done, "batch_id", "left_anti").select("batch_id", "key", "written_at", "value")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
     # Range-partitioning the reduced rows on (batch_id, key) gives each task a
     # few whole batches, so each batch lands in few files, while a very large
     # batch is still split across tasks by key range.

@@ -7,6 +7,8 @@ layout), read with the file source and an explicit schema.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +35,16 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, starting: str = "
 
 def landed_stream(spark: SparkSession, folder: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one landed table (``<folder>/<name>.parquet``).
+    """Stream one landed table, ``<folder>/<name>.parquet``: a single file or a folder of part files.
 
-    The schema is taken from the landed file's footer, so no data is read to
-    plan the stream.
+    The schema is taken from a footer, so no data is read to plan the stream.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(folder, name)
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    if len(files) != 1 or not files[0].endswith(f"/{name}.parquet"):
+        return folder_stream(spark, path, table.schema, max_files_per_trigger)
+    reader = spark.readStream.schema(table.schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -57,9 +62,13 @@ def folder_stream(spark: SparkSession, path: str, schema,
 def partition_marks(messages: DataFrame, start) -> DataFrame:
     """Per partition, the greatest offset with broker time before ``start``.
 
-    Computed once, at a tailing job's first start, from the landed topic.
+    ``start`` is a datetime or ISO text; without an offset of its own it is UTC.  Computed
+    once, at a tailing job's first start, from the landed topic.
     """
-    before = messages.where(F.col("timestamp") < F.lit(start).cast("timestamp"))
+    start = dt.datetime.fromisoformat(start) if isinstance(start, str) else start
+    start = start if start.tzinfo else start.replace(tzinfo=dt.timezone.utc)
+    micros = (start - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    before = messages.where(F.unix_micros("timestamp") < micros)
     return before.groupBy("topic", "partition").agg(F.max("offset").alias("mark"))
 
 

@@ -74,7 +74,7 @@ def run(args: argparse.Namespace) -> None:
                                         max_files_per_trigger=args.max_per_trigger)
     schemas = decode.resolve_subject(tables.schema_catalog(spark, args.tables), "alerts-value")
     decoded = jobs.decoded_stream(messages, schemas, tables.data_keys(spark, args.tables),
-                                  ["partition", "offset"])
+                                  ["partition", "offset"], landed=not args.kafka)
     if args.job in INGESTS:
         quarantine = args.quarantine or f"{args.out.rstrip('/')}_quarantine"
         query = jobs.start_ingest(decoded, INGESTS[args.job], args.out, quarantine,

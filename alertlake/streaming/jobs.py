@@ -30,10 +30,6 @@ from alertlake.operators.joins import bounded_side
 from alertlake.sinks.streams import batch_writer
 from alertlake.sources import topics
 
-# Copies of a message (equal topic, partition, offset) are dropped while they
-# arrive within this broker-time delay of each other; it bounds the state.
-DEDUPE_DELAY = "1 hour"
-
 AVAILABLE_NOW = {"availableNow": True}
 
 RECORD_COLUMNS = ["timestamp", "device_id", "protocol", "ip_type", "src_mac", "dest_mac",
@@ -42,10 +38,13 @@ RECORD_COLUMNS = ["timestamp", "device_id", "protocol", "ip_type", "src_mac", "d
 
 
 def decoded_stream(messages: DataFrame, schemas: decode.SubjectSchemas, keys: DataFrame | None,
-                   keep: list[str], dedupe_within: str | None = DEDUPE_DELAY) -> DataFrame:
-    """Unique messages decoded with ``schemas``: ``keep`` columns, record fields, error."""
-    unique = fr.unique_messages(messages, within=dedupe_within)
-    return decode.decode_topic(unique, schemas, keys, keep)
+                   keep: list[str], landed: bool = False) -> DataFrame:
+    """Messages decoded with ``schemas``: ``keep`` columns, record fields, error.
+
+    ``landed`` topics may hold copies of a message, of which one is kept; a broker has none.
+    """
+    messages = fr.unique_messages(messages) if landed else messages
+    return decode.decode_topic(messages, schemas, keys, keep)
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "append",
@@ -149,7 +148,7 @@ def start_running_totals(alerts: DataFrame, folders: dict[str, str], checkpoint:
     folders; each trigger writes one complete snapshot per collection under its
     batch id.
     """
-    totals = counts.kind_totals(alerts)
+    totals = counts.kind_totals(alerts).where(F.col("kind").isin(*folders))
 
     def shape(b: DataFrame) -> DataFrame:
         return counts.count_documents(b) if documents else b.select("kind", "name", "count")
@@ -225,10 +224,10 @@ def recorded_marks(landed: DataFrame, start, path: str) -> DataFrame:
 
 def start_tail_labels(messages: DataFrame, marks: DataFrame, schemas: decode.SubjectSchemas,
                       keys: DataFrame | None, out: str, checkpoint: str,
-                      trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                      trigger: dict = AVAILABLE_NOW, landed: bool = False) -> StreamingQuery:
     """Label only messages above their partition's mark (tailing a topic)."""
     tailed = topics.after_marks(messages, marks)
-    decoded = decoded_stream(tailed, schemas, keys, ["partition", "offset"])
+    decoded = decoded_stream(tailed, schemas, keys, ["partition", "offset"], landed)
     return start_parquet_append(text_label_rows(decode.decoded_only(decoded)), out,
                                 checkpoint, trigger)
 
@@ -236,14 +235,11 @@ def start_tail_labels(messages: DataFrame, marks: DataFrame, schemas: decode.Sub
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; when one fails, stop the others and raise its error."""
     pending = list(queries)
-    while pending:
-        for q in list(pending):
-            if q.exception() is not None:
-                for other in queries:
-                    if other.isActive:
-                        other.stop()
-                raise q.exception()
-            if not q.isActive:
-                pending.remove(q)
-        if pending:
-            pending[0].awaitTermination(1)
+    try:
+        while pending:
+            # Raises the query's error if it failed.
+            pending = [q for q in pending if not q.awaitTermination(1)]
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()

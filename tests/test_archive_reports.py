@@ -3,7 +3,7 @@
 import pytest
 
 from alertlake.plans import archive as plans
-from tests.helpers import assert_same_rows, duckdb_rows
+from tests.helpers import assert_same_rows, data_dir, duckdb_rows
 
 CASES = [
     (plans.events_normalized, plans.EVENTS_NORMALIZED_SQL),
@@ -27,6 +27,8 @@ CASES = [
     (plans.alert_calendar_rollup, plans.ALERT_CALENDAR_ROLLUP_SQL),
     (plans.busiest_seconds, plans.BUSIEST_SECONDS_SQL),
     (plans.archive_by_day, plans.ARCHIVE_BY_DAY_SQL),
+    (plans.multi_sensor_sources, plans.MULTI_SENSOR_SOURCES_SQL),
+    (plans.alert_incidents, plans.ALERT_INCIDENTS_SQL),
     (plans.labels_local_time, plans.LABELS_LOCAL_TIME_SQL),
     (plans.sensor_daily_totals, plans.SENSOR_DAILY_TOTALS_SQL),
     (plans.sensor_group_protocol_totals, plans.SENSOR_GROUP_PROTOCOL_TOTALS_SQL),
@@ -47,9 +49,9 @@ FROM {plans._TIMED} WHERE second IS NOT NULL GROUP BY 1, 2
 """
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_distinct_sources_within_five_percent(spark, scale, request):
-    folder = request.getfixturevalue("sf001" if scale == "sf0.01" else "odd")
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_distinct_sources_within_five_percent(spark, scale):
+    folder = data_dir(scale)
     _, exact = duckdb_rows(folder, _EXACT_SOURCES)
     exact = {(d, h): n for d, h, n in exact}
     got = {(r["device_id"], r["hour"]): r["sources"]

@@ -1,5 +1,6 @@
 """Decoding: reader versions agree with each other, and nested types round-trip."""
 
+import datetime as dt
 import json
 import struct
 
@@ -131,3 +132,31 @@ def test_recursive_schema_is_rejected():
     except avro.AvroError:
         return
     raise AssertionError("recursive schema accepted")
+
+
+def test_errors_by_sensor_add_up(spark, odd):
+    rows = plans.decode_errors_by_sensor(spark, odd).collect()
+    errors = plans.frame_errors(spark, odd).groupBy("error").count().collect()
+    for e in errors:
+        assert sum(r.errors for r in rows if r.error == e["error"]) == e["count"]
+    assert len({(r.device_id, r.error) for r in rows}) == len(rows) and all(r.errors <= r.messages for r in rows)
+    all_messages = {r.device_id: r.messages for r in rows}
+    assert all_messages[None] + sum(v for k, v in all_messages.items() if k) <= plans.unique_alert_messages(spark, odd).count()
+
+
+def test_outages_against_plain_loop(spark, odd):
+    times_of = {r.device_id: set() for r in plans.tables.sensors(spark, odd).collect()}
+    for r in plans.decode_nested(spark, odd).select("device_id", "reported_at").collect():
+        if r.device_id in times_of:
+            times_of[r.device_id].add(r.reported_at)
+    end = max(r.timestamp for r in plans.tables.status_frames(spark, odd).select("timestamp").collect())
+    end = end.replace(tzinfo=dt.timezone.utc).timestamp() * 1000
+    want = set()
+    for device, at in times_of.items():
+        at = sorted(at)
+        want |= {(device, a, b) for a, b in zip(at, at[1:]) if b - a > 3_600_000}
+        if not at or end - at[-1] > 3_600_000:
+            want.add((device, at[-1] if at else None, None))
+    got = plans.sensor_outages(spark, odd).select(
+        "device_id", F.unix_millis("silent_from"), F.unix_millis("silent_until")).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want

@@ -175,21 +175,19 @@ def test_errors_by_day_add_up(spark, odd):
     assert per_kind == expected
 
 
-@pytest.mark.parametrize("limit", [0, 10, fr.COPY_SET_LIMIT])
-def test_unique_messages_either_way(spark, odd, limit):
+def test_unique_messages(spark, odd):
     messages = plans.tables.alert_frames(spark, odd)
     cols = ["topic", "partition", "offset", "value", "key", "timestamp"]
-    got = sorted(tuple(r) for r in fr.unique_messages(messages, limit=limit).select(*cols).collect())
+    got = sorted(tuple(r) for r in fr.unique_messages(messages).select(*cols).collect())
     expected = sorted(set(tuple(r) for r in messages.select(*cols).collect()))
     assert got == expected
 
 
-@pytest.mark.parametrize("limit", [0, fr.COPY_SET_LIMIT])
-def test_repeated_values_either_way(spark, odd, limit):
+def test_repeated_values(spark, odd):
     unique = plans.unique_alert_messages(spark, odd)
     exact = (unique.where(F.length("value") > 0).groupBy("value").count()
              .where("count >= 2"))
-    got = fr.repeated_values(unique, limit=limit)
+    got = fr.repeated_values(unique)
     assert got.count() == exact.count()
     assert got.select("value", F.col("copies").alias("count")).exceptAll(exact).count() == 0
 

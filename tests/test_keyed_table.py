@@ -77,3 +77,7 @@ def test_batch_log_resumes_and_is_idempotent(spark, scratch):
     assert spark.read.parquet(log).count() == 3
     state = dict(snapshots.state_from_log(spark, table, log).collect())
     assert state == {"a": 4, "b": 8}
+    # Batch 1 is retried with one more change, after later batches were logged.
+    more = changes.where("batch_id = 1").union(changes.where("batch_id = 3").selectExpr("'c'", "7", "written_at", "1L"))
+    snapshots.log_batches(spark, more, log)
+    assert dict(snapshots.state_from_log(spark, table, log).collect()) == {"a": 4, "b": 8, "c": 7}
