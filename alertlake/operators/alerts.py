@@ -120,8 +120,3 @@ def time_forms(alerts: DataFrame) -> DataFrame:
         times.epoch_double("timestamp").alias("epoch_double"),
         ms.isNotNull().alias("valid"),
     )
-
-
-def with_second(alerts: DataFrame, name: str = "second") -> DataFrame:
-    """Add the whole event second (null when the time text is invalid)."""
-    return alerts.withColumn(name, times.epoch_second("timestamp"))

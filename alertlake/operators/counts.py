@@ -43,19 +43,6 @@ def protocol_rate(alerts: DataFrame) -> DataFrame:
     )
 
 
-def protocol_windows(alerts: DataFrame) -> DataFrame:
-    """Alerts per protocol and tumbling one-second event-time window.
-
-    Output ``window`` is the ``struct<start, end>`` of ``F.window``; this form
-    serves streaming aggregation, where the window is the state key.
-    """
-    ticks = alerts.select(
-        "protocol",
-        times.second_instant(times.epoch_second("timestamp")).alias("_ts"),
-    ).where(F.col("_ts").isNotNull())
-    return ticks.groupBy("protocol", F.window("_ts", "1 second")).count()
-
-
 def flatten_windows(windows: DataFrame) -> DataFrame:
     """(protocol, window, count) to (protocol, datetime, count) at the window start."""
     return windows.select("protocol", F.col("window.start").alias("datetime"), "count")

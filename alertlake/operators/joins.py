@@ -27,9 +27,3 @@ def bounded_side(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
         return side
     n = (bound if bound is not None else side).limit(limit + 1).count()
     return F.broadcast(side) if n <= limit else side
-
-
-def join_side(fact: DataFrame, side: DataFrame, on, how: str = "inner",
-              limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact table with a side table, broadcasting the side if it is small."""
-    return fact.join(bounded_side(side, limit), on, how)

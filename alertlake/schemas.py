@@ -21,9 +21,6 @@ RAW_ALERT = T.StructType(
     [T.StructField(name, T.LongType() if name in ALERT_LONG_FIELDS else T.StringType())
      for name in ALERT_FIELDS]
 )
-# The archived alert adds the site of the newest record version.
-ARCHIVED_ALERT = T.StructType(RAW_ALERT.fields + [T.StructField("site", T.StringType())])
-
 # Broker message layout (the Kafka source schema).
 MESSAGE = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -38,8 +35,6 @@ MESSAGE = T.StructType([
 # Coordinates that identify one broker message.
 MESSAGE_ID = ["topic", "partition", "offset"]
 
-LABEL_COLUMNS = ["ts_snort", "dst_ip", "dst_port", "src_port", "src_ip", "label"]
-
 KEYED_TABLE = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("value", T.IntegerType()),
