@@ -67,35 +67,46 @@ _READ_ERRORS = (avro.AvroError, IndexError, UnicodeDecodeError, struct.error, Ke
 
 
 def _body_decoder(writers: dict, reader_json: str, keep: list[str], record_arrow):
-    """The ``mapInArrow`` function: decode ``body`` of rows whose ``error`` is null."""
+    """The ``mapInArrow`` function: decode ``body`` of rows whose ``error`` is null.
+
+    Flat records are read by column; what that leaves is read one record at a time.
+    """
+    import numpy as np
     import pyarrow as pa
 
+    from alertlake.functions.avro_columns import BatchReader
+
+    def reader_of(schema_id):
+        try:
+            return avro.datum_reader(writers[schema_id], reader_json)
+        except (avro.AvroError, ValueError, KeyError):
+            return _unreadable
+
     def run(batches):
-        readers = {}
+        columns, readers = BatchReader(writers, reader_json, record_arrow), {}
         for batch in batches:
-            ids = batch.column("schema_id").to_pylist()
-            bodies = batch.column("body").to_pylist()
-            errors = batch.column("error").to_pylist()
-            records = []
-            for i, (sid, body, err) in enumerate(zip(ids, bodies, errors)):
-                rec = None
-                if err is None:
-                    read = readers.get(sid)
-                    if read is None:
-                        try:
-                            read = avro.datum_reader(writers[sid], reader_json)
-                        except (avro.AvroError, ValueError, KeyError):
-                            read = _unreadable
-                        readers[sid] = read
+            ids, bodies, error = (batch.column(c) for c in ("schema_id", "body", "error"))
+            sound = error.is_null().to_numpy(zero_copy_only=False)
+            records, done = columns.read(bodies, ids.fill_null(-1).to_numpy(), sound)
+            rest = np.flatnonzero(~done)
+            if len(rest):
+                errors, single = error.to_pylist(), [None] * len(rest)
+                for k, i in enumerate(rest.tolist()):
+                    if errors[i] is not None:
+                        continue
+                    sid = ids[i].as_py()
+                    if sid not in readers:
+                        readers[sid] = reader_of(sid)
                     try:
-                        rec = read(body)
+                        single[k] = readers[sid](bodies[i].as_py())
                     except _READ_ERRORS:
                         errors[i] = fr.BAD_BODY
-                records.append(rec)
-            arrays = [batch.column(k) for k in keep]
-            arrays.append(pa.array(records, type=record_arrow))
-            arrays.append(pa.array(errors, type=pa.string()))
-            yield pa.RecordBatch.from_arrays(arrays, names=[*keep, "_record", "error"])
+                place = np.arange(len(done))
+                place[rest] = len(done) + np.arange(len(rest))
+                records = pa.concat_arrays([records, pa.array(single, type=record_arrow)]).take(pa.array(place))
+                error = pa.array(errors, type=pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), records, error],
+                                             names=[*keep, "_record", "error"])
     return run
 
 
