@@ -59,6 +59,12 @@ def event_time(text: Column | str) -> Column:
     return F.timestamp_millis(event_millis(text))
 
 
+def millis_instant(millis: Column | str) -> Column:
+    """Epoch milliseconds as a timestamp; null outside years 1-9999."""
+    ms = _col(millis)
+    return F.timestamp_millis(F.when(ms.between(MIN_EPOCH_MILLI, MAX_EPOCH_MILLI), ms))
+
+
 def epoch_second(text: Column | str) -> Column:
     """Whole epoch seconds: the exact decimal value truncated toward zero.
 

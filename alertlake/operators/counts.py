@@ -276,3 +276,26 @@ def alert_incidents(alerts: DataFrame, gap: int = 300) -> DataFrame:
         F.max("_end").alias("_end"), F.sum("_n").alias("alerts"), F.count("src_ip").alias("sources")).select(
         *series, times.second_instant("_start").alias("started_at"), times.second_instant("_end").alias("ended_at"),
         "alerts", "sources")
+
+
+#: Sections of the yearly report and the column that each ranks.
+REPORT_SECTIONS = {"sensor": "device_id", "protocol": "protocol", "message": "alert_msg", "source": "src_ip",
+                   "destination": "dest_ip"}
+
+
+def annual_report(alerts: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC year: the ``k`` leading values of each section, with their share of all alerts of the year.
+
+    Ranking runs over counted values, and each task passes on only its own first ``k``.
+    """
+    year = F.year(times.utc_wall_clock("_second")).alias("year")
+    rows = _seconds(alerts, *REPORT_SECTIONS.values())
+    entries = F.array(*[F.struct(F.lit(s).alias("section"), F.col(c).alias("name")) for s, c in REPORT_SECTIONS.items()])
+    counted = (rows.select(year, F.explode(entries).alias("_e")).select("year", "_e.*").where("name IS NOT NULL")
+               .groupBy("year", "section", "name").agg(F.count("*").alias("alerts")))
+    order = Window.partitionBy("year", "section").orderBy(F.desc("alerts"), "name")
+    leading = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    # At most one row for each of the years 1 to 9999.
+    totals = F.broadcast(rows.select(year).groupBy("year").agg(F.count("*").alias("_all")))
+    return leading.join(totals, "year").select(
+        "year", "section", "rank", "name", "alerts", (F.col("alerts") / F.col("_all")).alias("share"))

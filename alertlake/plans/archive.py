@@ -359,3 +359,31 @@ SELECT device_id, sig_gen, sig_id, {instant('min(second)')} AS started_at, {inst
        count(*) AS alerts, count(DISTINCT src_ip) AS sources
 FROM numbered GROUP BY device_id, sig_gen, sig_id, incident
 """
+
+
+def annual_alert_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly report over all sensors: leading sensors, protocols, messages, sources and destinations."""
+    return counts.annual_report(tables.alert_archive(spark, folder))
+
+
+ANNUAL_ALERT_REPORT_SQL = f"""
+WITH timed AS (SELECT *, CAST(year({instant('second')}) AS INTEGER) AS year FROM {_TIMED} WHERE second IS NOT NULL),
+named AS ({" UNION ALL ".join(f"SELECT year, '{s}' AS section, {c} AS name FROM timed" for s, c in counts.REPORT_SECTIONS.items())}),
+counted AS (SELECT year, section, name, count(*) AS alerts FROM named WHERE name IS NOT NULL GROUP BY ALL)
+SELECT year, section, CAST(row_number() OVER (PARTITION BY year, section ORDER BY alerts DESC, name) AS INTEGER) AS rank,
+       name, alerts, alerts / (SELECT count(*) FROM timed WHERE timed.year = counted.year) AS share
+FROM counted QUALIFY rank <= 10
+"""
+
+
+def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The date-partitioned archive after its days were rewritten into fewer files."""
+    path, compacted = run_folder(spark, "archive_by_day"), run_folder(spark, "archive_compaction")
+    archive_sink.write_by_event_date(tables.alert_archive(spark, folder), path)
+    archive_sink.compact_days(spark, path, compacted)
+    return archive_sink.read_archive(spark, path, compacted)
+
+
+ARCHIVE_COMPACTION_SQL = f"""
+SELECT CAST({instant('second')} AS DATE) AS event_date, * EXCLUDE (second, ms) FROM {_TIMED}
+"""

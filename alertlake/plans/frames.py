@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from alertlake.functions import times
 from alertlake.operators import decode
 from alertlake.operators import frames as fr
+from alertlake.operators.asof import with_last_fact
+from alertlake.sinks.folders import run_folder
 from alertlake.sources import tables
 
 ALERT_SUBJECT = "alerts-value"
@@ -292,3 +294,18 @@ def sensor_outages(spark: SparkSession, folder: str, limit: int = 3600) -> DataF
     silence = F.coalesce(F.unix_micros("silent_until"), F.lit(end)) - F.unix_micros("silent_from")
     spans = reports.withColumn("silent_until", following)
     return sensors.join(spans, "device_id", "left").where(F.col("silent_from").isNull() | (silence > limit * 1_000_000))
+
+
+def alert_sensor_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decodable alert with the state that its sensor had last reported at the alert's time."""
+    alerts = decode.decoded_only(decoded_alerts(spark, folder, keep=["partition", "offset"]))
+    path = f"{run_folder(spark, 'alert_sensor_state')}/alerts"
+    # Written once, because the join reads the alerts twice and decoding them is the costly part.
+    alerts.select(F.col("device_id").alias("key"), times.event_millis("timestamp").alias("at"),
+                  F.struct("partition", "offset").alias("row")).write.parquet(path)
+    reports = decode_nested(spark, folder).select(
+        F.col("device_id").alias("key"), F.col("reported_at").alias("at"),
+        F.struct(F.col("reported_at").alias("at"), "partition", "offset", "state").alias("fact"))
+    return with_last_fact(spark.read.parquet(path), reports).select(
+        "row.partition", "row.offset", F.col("key").alias("device_id"), F.timestamp_millis("at").alias("timestamp"),
+        F.col("fact.state").alias("state"), times.millis_instant("fact.at").alias("reported_at"))

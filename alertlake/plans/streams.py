@@ -56,6 +56,17 @@ def flow_labels_epoch_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "flow_labels_epoch_ingest", jobs.epoch_label_rows)
 
 
+def alert_document_store(spark: SparkSession, folder: str) -> DataFrame:
+    """An event document and a flow-label document per decodable alert, fed by a stream."""
+    root = run_folder(spark, "alert_document_store")
+    collections = {name: f"{root}/{name}" for name in jobs.COLLECTIONS}
+    jobs.start_document_store(_decoded_alerts(spark, folder, ["partition", "offset"]), collections, f"{root}/quarantine",
+                              f"{root}/_checkpoint").awaitTermination()
+    held = [sink.appended(spark, path).select(F.lit(name).alias("collection"), "partition", "offset", "document")
+            for name, path in collections.items()]
+    return held[0].unionByName(held[1])
+
+
 def protocol_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-protocol one-second counts of decoded alerts as a stream of updated totals.
 

@@ -8,27 +8,26 @@ rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 DOCUMENTS_FORMAT = "mongodb"
 KEYED_FORMAT = "org.apache.spark.sql.cassandra"
 
 
-def append_documents(stream: DataFrame, uri: str, database: str, collection: str,
-                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each row of a stream as one document (one bulk insert per task).
+def collection_writer(uri: str, database: str, collection: str) -> Callable[[DataFrame], None]:
+    """A function that puts rows into a collection, one document each.
 
-    The checkpoint makes a restart resume after the last committed batch; the
-    collection is never dropped on start.
+    ``_id`` is made of a message's partition and offset, and a document with the same id is
+    replaced, so a retried batch leaves no second copy.  The collection is never dropped.
     """
-    writer = (stream.writeStream.format(DOCUMENTS_FORMAT)
-              .option("spark.mongodb.connection.uri", uri)
-              .option("spark.mongodb.database", database)
-              .option("spark.mongodb.collection", collection)
-              .option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    def write(rows: DataFrame) -> None:
+        (rows.withColumn("_id", F.concat_ws(":", "partition", "offset")).write.format(DOCUMENTS_FORMAT)
+         .option("connection.uri", uri).option("database", database).option("collection", collection)
+         .option("operationType", "replace").option("upsertDocument", "true").mode("append").save())
+    return write
 
 
 def read_keyed_table(spark: SparkSession, keyspace: str, table: str) -> DataFrame:

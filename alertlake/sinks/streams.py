@@ -22,20 +22,26 @@ def batch_path(folder: str, batch_id: int) -> str:
 
 
 def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                 folders: dict[str, str], fmt: str = "parquet"):
+                 targets: dict[str, str | Callable[[DataFrame], None]], fmt: str = "parquet"):
     """A ``foreachBatch`` function that writes several outputs per micro-batch.
 
-    The batch is cached once and every output is derived from it, so upstream
-    work (decoding) runs once per batch whatever the number of outputs.
+    A target is a folder, or a function that writes rows and leaves nothing twice when
+    it gets a batch again.  With several outputs the batch is cached, so upstream
+    work (decoding) runs once per batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if len(outputs) > 1:
+            batch.persist()
         try:
             for name, derive in outputs.items():
-                (derive(batch).write.mode("overwrite").format(fmt)
-                 .save(batch_path(folders[name], batch_id)))
+                rows, target = derive(batch), targets[name]
+                if callable(target):
+                    target(rows)
+                else:
+                    rows.write.mode("overwrite").format(fmt).save(batch_path(target, batch_id))
         finally:
-            batch.unpersist()
+            if len(outputs) > 1:
+                batch.unpersist()
     return write
 
 

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from alertlake.functions import times
@@ -60,6 +61,11 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "append",
     return w.trigger(**trigger).start()
 
 
+def quarantined(batch: DataFrame) -> DataFrame:
+    """The undecodable messages and their reasons."""
+    return batch.where(F.col("error").isNotNull()).select("partition", "offset", "error")
+
+
 def start_ingest(decoded: DataFrame, project: Callable[[DataFrame], DataFrame], out: str,
                  quarantine: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Append projected rows of decodable messages to ``out``; errors to ``quarantine``.
@@ -68,9 +74,6 @@ def start_ingest(decoded: DataFrame, project: Callable[[DataFrame], DataFrame],
     Both outputs come from one cached micro-batch, so each message is decoded
     once.
     """
-    def quarantined(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("error").isNotNull()).select("partition", "offset", "error")
-
     outputs = {"rows": lambda b: project(decode.decoded_only(b)), "quarantine": quarantined}
     sink = batch_writer(outputs, {"rows": out, "quarantine": quarantine})
     return _start(decoded, checkpoint, trigger, foreach=sink)
@@ -91,6 +94,32 @@ def epoch_label_rows(decoded: DataFrame) -> DataFrame:
     return ops.flow_labels_epoch(decoded, keep=["partition", "offset"])
 
 
+#: Collections of the document store and the rows that each holds.
+COLLECTIONS = {"events": event_rows, "labels": text_label_rows}
+
+
+def json_documents(rows: DataFrame) -> DataFrame:
+    """Rows keyed by message coordinates as JSON texts: every field is there, and times are epoch milliseconds."""
+    fields = [F.unix_millis(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+              for f in rows.schema if f.name not in ("partition", "offset")]
+    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return rows.select("partition", "offset", text.alias("document"))
+
+
+def start_document_store(decoded: DataFrame, collections: dict[str, str | Callable[[DataFrame], None]], quarantine: str,
+                         checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Put an event and a flow label per decodable message into ``COLLECTIONS``; errors go to ``quarantine``.
+
+    A collection is a folder, which gets JSON documents, or a writer such as ``connectors.collection_writer``.
+    """
+    def rows_for(name: str) -> Callable[[DataFrame], DataFrame]:
+        project, shape = COLLECTIONS[name], json_documents if isinstance(collections[name], str) else lambda rows: rows
+        return lambda batch: shape(project(decode.decoded_only(batch)))
+
+    outputs = {name: rows_for(name) for name in COLLECTIONS} | {"quarantine": quarantined}
+    return _start(decoded, checkpoint, trigger, foreach=batch_writer(outputs, collections | {"quarantine": quarantine}))
+
+
 def protocol_window_counts(alerts: DataFrame, watermark: str | None = None) -> DataFrame:
     """Per-protocol one-second window counts of a stream of alert records.
 

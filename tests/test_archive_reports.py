@@ -29,6 +29,8 @@ CASES = [
     (plans.archive_by_day, plans.ARCHIVE_BY_DAY_SQL),
     (plans.multi_sensor_sources, plans.MULTI_SENSOR_SOURCES_SQL),
     (plans.alert_incidents, plans.ALERT_INCIDENTS_SQL),
+    (plans.annual_alert_report, plans.ANNUAL_ALERT_REPORT_SQL),
+    (plans.archive_compaction, plans.ARCHIVE_COMPACTION_SQL),
     (plans.labels_local_time, plans.LABELS_LOCAL_TIME_SQL),
     (plans.sensor_daily_totals, plans.SENSOR_DAILY_TOTALS_SQL),
     (plans.sensor_group_protocol_totals, plans.SENSOR_GROUP_PROTOCOL_TOTALS_SQL),
