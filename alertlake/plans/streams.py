@@ -121,21 +121,10 @@ def alert_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = run_folder(spark, "alert_fan_out")
     alerts = decode.decoded_only(_decoded_alerts(spark, folder, ["partition", "offset"]))
-    shared = f"{root}/decoded"
-    jobs.start_parquet_append(alerts, shared, f"{root}/_checkpoint/decoded").awaitTermination()
-
-    decoded = topics.folder_stream(spark, shared, alerts.schema)
-    totals = {k: f"{root}/{k}_totals" for k in KINDS}
-    started = [
-        jobs.start_parquet_append(ops.flow_labels_text(decoded, keep=["partition", "offset"]),
-                                  f"{root}/labels", f"{root}/_checkpoint/labels"),
-        jobs.start_json_archive(decoded, f"{root}/archive", f"{root}/_checkpoint/archive"),
-        *[jobs.start_running_totals(decoded, {k: totals[k]}, f"{root}/_checkpoint/{k}_totals", documents=False) for k in KINDS],
-    ]
-    jobs.await_all(started)
+    jobs.await_all(jobs.start_fan_out(alerts, root, f"{root}/_checkpoint"))
     rows = [("labels", spark.read.parquet(f"{root}/labels").count()),
             ("archive", spark.read.json(f"{root}/archive").count())]
-    rows += [(f"{k}_totals", sink.latest_snapshot(spark, totals[k]).count()) for k in KINDS]
+    rows += [(f"{k}_totals", sink.latest_snapshot(spark, f"{root}/{k}_totals").count()) for k in KINDS]
     return spark.createDataFrame(rows, "output string, rows bigint")
 
 

@@ -53,13 +53,40 @@ def appended(spark: SparkSession, folder: str, schema=None, fmt: str = "parquet"
     return reader.load(folder).drop("batch_id")
 
 
-def last_per_group(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """For update-mode output: each group's row from its highest batch id."""
+def last_per_group(spark: SparkSession, folder: str, keys: list[str], base: str | None = None) -> DataFrame:
+    """For update-mode output: each group's row from its highest batch id.
+
+    With ``base``, written by ``compact_updates``, only batches after it are read from ``folder``.
+    """
+    return _last_rows(_updates(spark, folder, base), keys).drop("batch_id")
+
+
+def compact_updates(spark: SparkSession, folder: str, keys: list[str], out: str, base: str | None = None) -> None:
+    """Write the last row of each group to ``out``, a new folder, so that readers can skip the batches it covers.
+
+    The newest batch stays out, because a restarted stream may write it again.  ``base`` is the
+    result of the compaction before, if any.  Batches up to the new base can then be deleted.
+    """
+    rows = _updates(spark, folder, base)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    _last_rows(rows.where(F.col("batch_id") < F.lit(newest)), keys).write.mode("errorifexists").parquet(out)
+
+
+def _updates(spark: SparkSession, folder: str, base: str | None) -> DataFrame:
     rows = spark.read.parquet(folder)
+    rows = rows.withColumn("batch_id", F.col("batch_id").cast("long"))
+    if base is None:
+        return rows
+    held = spark.read.parquet(base)
+    covered = held.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    return rows.where(F.col("batch_id") > covered).unionByName(held)
+
+
+def _last_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_last"))
-    return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("_last"), F.max("batch_id").alias("batch_id"))
+    return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values], "batch_id")
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:

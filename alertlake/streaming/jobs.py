@@ -261,6 +261,25 @@ def start_tail_labels(messages: DataFrame, marks: DataFrame, schemas: decode.Sub
                                 checkpoint, trigger)
 
 
+def start_fan_out(alerts: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Decode once; feed labels, three running totals and the raw archive, each with its own checkpoint.
+
+    Decoded alerts go to ``<out>/decoded``, from which every output streams.
+    """
+    checkpoint = checkpoint.rstrip("/")
+    decoding = start_parquet_append(alerts, f"{out}/decoded", f"{checkpoint}/decoded", trigger)
+    if "availableNow" in trigger:
+        decoding.awaitTermination()  # outputs that stop by themselves must find everything
+    decoded = topics.folder_stream(alerts.sparkSession, f"{out}/decoded", alerts.schema)
+    return [
+        decoding,
+        start_parquet_append(text_label_rows(decoded), f"{out}/labels", f"{checkpoint}/labels", trigger),
+        start_json_archive(decoded, f"{out}/archive", f"{checkpoint}/archive", trigger),
+        *[start_running_totals(decoded, {k: f"{out}/{k}_totals"}, f"{checkpoint}/{k}_totals", documents=False, trigger=trigger)
+          for k in ("signature", "message", "protocol")],
+    ]
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; when one fails, stop the others and raise its error."""
     pending = list(queries)

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from alertlake.streaming import cli
 
 
@@ -22,3 +24,15 @@ def test_labels_epoch_once(spark, scratch):
         .select("topic", "partition", "offset").distinct().count()
     assert labels.count() + quarantine.count() == messages
     assert labels.columns[:3] == ["partition", "offset", "ts_snort"]
+
+
+@pytest.mark.parametrize("job,outputs", [
+    ("documents", ["events", "labels"]), ("tail-labels", [""]), ("calendar-feed", [""]), ("latest-status", [""]),
+    ("protocol-rate", [""]), ("running-totals", ["signature", "message", "protocol"]),
+    ("fan-out", ["labels", "signature_totals", "message_totals", "protocol_totals"])])
+def test_every_job_fills_its_outputs(spark, odd, scratch, job, outputs):
+    out = f"{scratch}/cli-{job}"
+    cli.main([job, "--tables", odd, "--out", out, "--checkpoint", f"{out}-ckpt", "--trigger", "once",
+              *(["--since", "2024-11-03"] if job == "tail-labels" else [])])
+    for name in outputs:
+        assert spark.read.parquet(f"{out}/{name}").count() > 0

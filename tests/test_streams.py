@@ -151,6 +151,23 @@ def test_replayed_batch_overwrites_its_folder(spark, scratch):
     assert sink.appended(spark, folder).count() == 2
 
 
+def test_updates_compacted_between_batches(spark, scratch):
+    folder, keys = os.path.join(scratch, "updates"), ["k"]
+    write = sink.batch_writer({"rows": lambda b: b}, {"rows": folder})
+    batch = lambda *rows: spark.createDataFrame(rows, "k string, v int")
+    table = lambda base=None: sorted(map(tuple, sink.last_per_group(spark, folder, keys, base).collect()), key=str)
+    write(batch(("a", 1), ("b", 1), (None, 1)), 0)
+    write(batch(("a", 2)), 1)
+    sink.compact_updates(spark, folder, keys, f"{folder}-1")
+    write(batch(("a", 2), ("c", 1)), 1)  # the newest batch comes again, complete this time
+    assert table(f"{folder}-1") == table() == [("a", 2), ("b", 1), ("c", 1), (None, 1)]
+    write(batch(("b", 5)), 2)
+    sink.compact_updates(spark, folder, keys, f"{folder}-2", f"{folder}-1")
+    write(batch(("b", 5)), 2)
+    write(batch(("a", 9)), 3)
+    assert table(f"{folder}-2") == table(f"{folder}-1") == table() == [("a", 9), ("b", 5), ("c", 1), (None, 1)]
+
+
 def test_tail_restart_keeps_first_marks(spark, sf001, scratch):
     root = os.path.join(scratch, "tail-restart")
     first = plans.stream_tail_labels(spark, sf001, root=root).count()
