@@ -17,7 +17,7 @@ def with_last_fact(rows: DataFrame, facts: DataFrame, slice_ms: int = SLICE) ->
 
     Rows meet facts within short slices of time, so that a key with a large part of all rows is
     spread over many tasks.  What a slice inherits from earlier ones comes from one row per
-    key and slice.  ``rows`` is read twice; pass a written table if it is costly.
+    key and slice.  Both sides are read twice; pass written tables if they are costly.
     """
     part = F.floor(F.col("at") / F.lit(slice_ms)).alias("slice")
     timed = rows.where("key IS NOT NULL AND at IS NOT NULL").select("key", part, "at", F.lit(True).alias("asks"), "row")

@@ -299,13 +299,15 @@ def sensor_outages(spark: SparkSession, folder: str, limit: int = 3600) -> DataF
 def alert_sensor_state(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable alert with the state that its sensor had last reported at the alert's time."""
     alerts = decode.decoded_only(decoded_alerts(spark, folder, keep=["partition", "offset"]))
-    path = f"{run_folder(spark, 'alert_sensor_state')}/alerts"
-    # Written once, because the join reads the alerts twice and decoding them is the costly part.
-    alerts.select(F.col("device_id").alias("key"), times.event_millis("timestamp").alias("at"),
-                  F.struct("partition", "offset").alias("row")).write.parquet(path)
+    asked = alerts.select(F.col("device_id").alias("key"), times.event_millis("timestamp").alias("at"),
+                          F.struct("partition", "offset").alias("row"))
     reports = decode_nested(spark, folder).select(
         F.col("device_id").alias("key"), F.col("reported_at").alias("at"),
         F.struct(F.col("reported_at").alias("at"), "partition", "offset", "state").alias("fact"))
-    return with_last_fact(spark.read.parquet(path), reports).select(
+    # Written once, because the join reads both sides twice and decoding is the costly part.
+    root = run_folder(spark, "alert_sensor_state")
+    asked.write.parquet(f"{root}/alerts")
+    reports.write.parquet(f"{root}/reports")
+    return with_last_fact(spark.read.parquet(f"{root}/alerts"), spark.read.parquet(f"{root}/reports")).select(
         "row.partition", "row.offset", F.col("key").alias("device_id"), F.timestamp_millis("at").alias("timestamp"),
         F.col("fact.state").alias("state"), times.millis_instant("fact.at").alias("reported_at"))
