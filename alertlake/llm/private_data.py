@@ -5,7 +5,7 @@ values is a protected entity.  A term that keeps turning up beside one entity re
 where the identifier itself is hidden.  How much it reveals is measured over the whole corpus as
 the pointwise mutual information of term and entity, divided by the information that the entity
 itself carries: 0 for independence, 1 for a term that never occurs elsewhere.  Terms over a
-threshold are generalised, and over a higher one removed.
+threshold are generalised, and over a higher one removed, wherever they occur in any text.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ _TERM = r"\p{L}{3,}"
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
-def _spans(text: Column, found: Column, pattern: str) -> Column:
+def _spans(text: Column, found: Column, pattern: str | Column) -> Column:
     """Start, end (code points, exclusive) and value of the matches ``found`` in ``text``, in linear time."""
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
     matches = F.zip_with(gaps, found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
@@ -89,6 +89,16 @@ def _text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("k1"), F.xxhash64(F.lit("second"), text).alias("k2")]
 
 
+def _words() -> Column:
+    """The runs of letters in ``text``."""
+    return F.split("text", r"[^\p{L}]+")
+
+
+def _term(word: str) -> Column:
+    """What stands for a word in any case."""
+    return F.xxhash64(F.lower(word))
+
+
 def marked_texts(docs: DataFrame) -> DataFrame:
     """Per document: id, key of the text, identifier spans, and each entity with what surrounds it.  Written to disk.
 
@@ -113,31 +123,46 @@ def marked_texts(docs: DataFrame) -> DataFrame:
         F.concat(*[beside(k) for k in PATTERNS]).alias("entities")), "private-data")
 
 
-def revealing_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """Spans of terms that reveal an entity beside them, by text: ``k1``, ``k2``, ``terms``.
+def telling_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """Terms that reveal an entity: ``term`` (hash) and ``share``, the part of the entity's information revealed.
 
-    A term span is start, end and ``share``, the part of the entity's information that the term reveals.
+    Written to disk, so that its size is known when it is joined with every word of the corpus.
     """
-    sides = (marked.where(F.size("entities") > 0).select("k1", "k2", F.explode("entities").alias("e"))
-             .select("k1", "k2", "e.entity", F.xxhash64("e.sides").alias("around"), F.explode("e.sides").alias("side"))
-             .withColumn("found", F.regexp_extract_all("side.text", F.lit(_TERM), F.lit(0))))
-    near = (sides.select("k1", "k2", "entity", "around", "side.at", F.explode(_spans(F.col("side.text"), F.col("found"), _TERM)).alias("t"))
-            .select("k1", "k2", "entity", "around", F.xxhash64(F.lower("t.value")).alias("term"),
-                    (F.col("at") + F.col("t.start")).alias("start"), (F.col("at") + F.col("t.end")).alias("end")))
-    near = settled(near, "private-data")
+    sides = (marked.where(F.size("entities") > 0).select(F.explode("entities").alias("e"))
+             .select("e.entity", F.xxhash64("e.sides").alias("around"), F.explode("e.sides").alias("side")))
+    near = (sides.select("entity", "around", F.explode(F.regexp_extract_all("side.text", F.lit(_TERM), F.lit(0))).alias("word"))
+            .select("entity", "around", _term("word").alias("term")))
     pairs = (near.groupBy("entity", "term", "around").agg(F.count("*").alias("n"))
              .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("support"))
              .where(F.col("support") >= SUPPORT))
     entities = (marked.select(F.explode("entities.entity").alias("entity")).groupBy("entity").agg(F.count("*").alias("of_entity")))
     # Every word of the corpus is counted; only hashes and counts are exchanged.
-    words = (docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(F.length("word") >= 3)
-             .groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("of_term")))
+    words = (docs.select(F.explode(_words()).alias("word")).where(F.length("word") >= 3)
+             .groupBy(_term("word").alias("term")).agg(F.count("*").alias("of_term")))
     positions = marked.agg(F.sum("size")).first()[0] or 1
     share = 1 + F.log(F.col("together") / F.greatest("of_term", "together")) / F.log(F.lit(float(positions + 1)) / F.col("of_entity"))
-    telling = (pairs.join(entities, "entity").join(words, "term").select("entity", "term", share.alias("share"))
-               .where(F.col("share") >= GENERALISE))
-    return (near.join(telling, ["entity", "term"]).groupBy("k1", "k2", "start", "end").agg(F.max("share").alias("share"))
-            .groupBy("k1", "k2").agg(F.array_sort(F.collect_list(F.struct("start", "end", "share"))).alias("terms")))
+    telling = pairs.join(entities, "entity").join(words, "term").select("term", share.alias("share")).where(F.col("share") >= GENERALISE)
+    return settled(telling.groupBy("term").agg(F.max("share").alias("share")), "private-data")
+
+
+def revealing_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """Every occurrence of a telling term, by text: ``k1``, ``k2``, ``terms``.
+
+    A term span is start, end and ``share``.
+    """
+    texts = docs.select(*_text_key(F.col("text")), "text")
+    # The telling words of each text, as they are written there.
+    held = (texts.select("k1", "k2", F.explode(F.array_distinct(_words())).alias("word")).where(F.length("word") >= 3)
+            .withColumn("term", _term("word")).join(telling_terms(docs, marked), "term")
+            .groupBy("k1", "k2").agg(F.collect_set(F.struct("word", "share")).alias("words")))
+    # Only texts that hold one are searched for the places.
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("words.word", "|"), F.lit(r")(?!\p{L})"))
+    found = texts.join(settled(held, "private-data"), ["k1", "k2"]).withColumn("pattern", pattern)
+    found = found.withColumn("found", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
+    shares = F.map_from_entries("words")
+    terms = F.transform(_spans(F.col("text"), F.col("found"), F.col("pattern")), lambda t: F.struct(
+        t["start"].alias("start"), t["end"].alias("end"), F.element_at(shares, t["value"]).alias("share")))
+    return found.select("k1", "k2", terms.alias("terms")).dropDuplicates(["k1", "k2"])
 
 
 def _clear_terms() -> Column:
@@ -165,7 +190,8 @@ def sanitised(docs: DataFrame) -> DataFrame:
     """
     marked = marked_texts(docs)
     hidden = (marked.where(F.size("entities") > 0).drop("doc_id", "size", "entities").dropDuplicates(["k1", "k2"])
-              .join(revealing_terms(docs, marked), ["k1", "k2"], "left"))
+              .join(revealing_terms(docs, marked), ["k1", "k2"], "full")
+              .withColumns({k: F.coalesce(k, F.array().cast("array<struct<start:int,end:int>>")) for k in PATTERNS}))
     named = [_labelled(k, f"[{k}]") for k in PATTERNS]
     terms = F.transform(_clear_terms(), lambda t: F.struct(
         t["start"].alias("start"), t["end"].alias("end"), F.when(t["share"] < REMOVE, F.lit("[term]")).otherwise(F.lit("")).alias("label")))

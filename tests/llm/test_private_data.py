@@ -78,6 +78,18 @@ def test_terms_that_reveal_an_address_go(spark):
     assert all([texts[i][t.start:t.end] for t in s] == (["Zebulon"] if "Zebulon" in (texts[i] or "") else []) for i, s in terms.items())
 
 
+def test_terms_go_wherever_they_occur(spark):
+    # Made-up notes: the name also stands far from the address, and in texts without it.
+    docs = people(spark)
+    far = "some words that every note has " * 20
+    more = [(900, f"ZEBULON, {far} z.b@mail.example {far} (zebulon)", "k"), (901, f"{far}Zebulon", "k"), (902, "Zebulons Zebulon2", "k")]
+    docs = docs.union(spark.createDataFrame(more, docs.schema))
+    clean = {r.doc_id: r.text for r in sanitised(docs).where("doc_id >= 900").collect()}
+    assert all("zebulon" not in clean[i].lower() for i in (900, 901)) and clean[902].startswith("Zebulons ") and clean[902].endswith("2")
+    spans = {r.doc_id: [t[:2] for t in r.terms] for r in private_spans(docs).where("doc_id >= 900").collect()}
+    assert spans == {i: [m.span() for m in re.finditer(r"(?i)zebulon(?![a-z])", t)] for i, t, _ in more}
+
+
 def test_overlapping_identifiers_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "call +1 4111 1111 1111 or a@1.2.3.4 now")], "doc_id int, text string")
     assert sanitised(docs).first().text == "call [phone] or [email] now"
