@@ -23,7 +23,9 @@ from alertlake.sources.tables import read_table
 LABELLED_BLOCKS = [
     (8, 0.0, 0, 0.0, 60, 0.0, 1, 1), (60, 0.0, 8, 0.0, 45, 0.0, 1, 1), (2, 0.0, 45, 0.0, 30, 0.0, 1, 1),
     (1, 0.0, 1, 0.0, 0, 0.0, 1, 1), (30, 0.1, 2, 0.0, 0, 0.0, 1, 1), (12, 0.3, 20, 0.0, 2, 1.0, 1, 1),
-    (4, 1.0, 50, 0.0, 5, 1.0, 1, 0), (6, 1.0, 4, 1.0, 3, 1.0, 1, 0), (9, 0.9, 30, 0.0, 40, 0.0, 1, 0),
+    # Linked headings, and lists of references and links, inside an article.
+    (4, 1.0, 50, 0.0, 5, 1.0, 1, 1), (6, 1.0, 4, 1.0, 3, 1.0, 1, 1), (9, 0.9, 30, 0.0, 40, 0.0, 1, 1),
+    (3, 1.0, 0, 0.0, 60, 0.0, 1, 1), (14, 0.6, 2, 0.0, 12, 0.8, 1, 1), (12, 0.8, 14, 0.6, 0, 0.0, 1, 1),
     (1, 1.0, 0, 0.0, 1, 1.0, -1, 0), (1, 1.0, 1, 1.0, 12, 0.0, -1, 0), (12, 0.0, 1, 1.0, 8, 0.0, -1, 0),
     (40, 0.0, 1, 1.0, 60, 0.0, -1, 0), (80, 0.0, 60, 0.0, 50, 0.0, -1, 0), (15, 0.2, 45, 0.0, 0, 0.0, -1, 0),
     (3, 0.0, 70, 0.0, 2, 0.0, -1, 0), (25, 0.05, 80, 0.0, 30, 0.0, -1, 0),
@@ -36,6 +38,8 @@ LABELLED_BLOCKS = [
     (55, 0.0, 7, 0.0, 48, 0.0, 0, 1), (48, 0.05, 55, 0.0, 35, 0.0, 0, 1), (35, 0.1, 48, 0.05, 4, 1.0, 0, 1),
     (7, 0.0, 2, 1.0, 55, 0.0, 0, 1), (5, 0.0, 60, 0.0, 40, 0.0, 0, 1), (14, 0.0, 30, 0.0, 25, 0.0, 0, 1),
     (22, 0.1, 5, 0.0, 3, 0.5, 0, 1), (90, 0.2, 3, 1.0, 2, 1.0, 0, 1), (18, 0.0, 24, 0.0, 2, 0.0, 0, 1),
+    (12, 0.3, 20, 0.0, 2, 1.0, 0, 1),
+    (2, 1.0, 0, 0.0, 70, 0.0, 0, 0), (6, 1.0, 3, 1.0, 45, 0.0, 0, 0), (25, 1.0, 4, 1.0, 60, 0.0, 0, 0), (3, 1.0, 50, 0.0, 60, 0.0, 0, 0),
     (2, 1.0, 0, 0.0, 3, 1.0, 0, 0), (3, 1.0, 2, 1.0, 2, 1.0, 0, 0), (2, 1.0, 3, 1.0, 7, 0.0, 0, 0),
     (20, 0.8, 3, 1.0, 15, 0.7, 0, 0), (15, 0.7, 20, 0.8, 2, 1.0, 0, 0), (4, 0.0, 3, 1.0, 2, 1.0, 0, 0),
     (6, 0.0, 2, 1.0, 5, 1.0, 0, 0), (5, 0.2, 4, 1.0, 0, 0.0, 0, 0), (3, 0.0, 5, 0.0, 0, 0.0, 0, 0),
@@ -61,15 +65,20 @@ _WORDS = re.compile(r"[A-Za-z][a-z]*")
 
 @cache
 def _region(tag: str, attributes: str) -> int:
-    """1 if an element holds an article, -1 if it surrounds one, else 0."""
+    """1 if an element holds an article, -1 if it surrounds one, else 0.
+
+    Article and main tags say more than their names, which often list topics and settings.
+    """
     if tag in ("html", "body"):
         return 0
+    if tag in _ARTICLE:
+        return 1
     for names in _NAMED.findall(attributes):
         for name in "".join(names).split():
             parts = {w.lower() for w in _WORDS.findall(name)}
             if parts & _NAMES and not parts & {"has", "no", "with", "without"}:
                 return -1
-    return 1 if tag in _ARTICLE else -1 if tag in _AROUND else 0
+    return -1 if tag in _AROUND else 0
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
@@ -125,6 +134,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
                 own = _region(tag, m[3]) if m[3] or tag in _AROUND or tag in _ARTICLE else 0
                 if outer == 1 and tag == "header" and not _named_around(m[3]):
                     own = 0  # an article's own heading
+                elif tag == "article" and any(t == tag for t, _ in held) and _named_around(m[3]):
+                    own = -1  # a comment or teaser inside an article
                 held.append((tag, -1 if -1 in (outer, own) else outer or own))
     end_block()
     return blocks

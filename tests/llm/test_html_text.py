@@ -37,6 +37,22 @@ def test_surroundings_go():
         "Title & more", "First " + long.strip(), "Second line <b> link and more", "cell"]
 
 
+def test_article_tags_outrank_their_names():
+    for names in "post category-social", "post comments-open", "tag-search ad":
+        for tag in "article", "main":
+            assert main_text(f'<div class="ad">Buy</div><{tag} class="{names}"><p>Some words.</p></{tag}>', TREE) == "Some words."
+    page = '<article class="post"><p>Some words.</p><article class="comment"><p>A reader.</p></article></article>'
+    assert main_text(page, TREE) == "Some words."
+
+
+def test_links_inside_an_article_stay():
+    long = "This is a sentence of the article with quite a few words in it. " * 4
+    page = f'''<nav><a href=/>Home</a></nav><article><h1><a href=/1>Title of it</a></h1><p>{long}</p><h2><a href=#s>Section</a></h2>
+      <p>{long}</p><h2>References</h2><ol><li><a href=/r>Smith, a study of words</a>, 2010<li><a href=/q>Jones</a></ol></article>'''
+    assert main_text(page, TREE).split("\n\n") == [
+        "Title of it", long.strip(), "Section", long.strip(), "References", "Smith, a study of words, 2010", "Jones"]
+
+
 def test_unmarked_page():
     long = "These are the words of a plain old page that marks nothing at all. " * 5
     page = f"<div><a href=1>One</a> <a href=2>Two</a></div><div>{long}</div><div>{long}</div><div><a href=3>Next</a></div>"
