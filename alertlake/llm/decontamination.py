@@ -4,7 +4,8 @@ The test items form an inverted index with BM25 weights, each item's weights sca
 own text scores 1.  Every passage of every document is a query.  Postings are kept in blocks of
 items with the largest weight of each block, so whole blocks whose sum of largest weights stays
 below the threshold are passed over (block-max WAND).  Items above the threshold are then
-compared word by word: both the question and the answer must be there.
+compared word by word: both the question and the answer must be there, or most of the whole item,
+as where the answer starts is only a guess.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from alertlake.sources.tables import read_table
 
 #: Share of an item's own score that a passage must reach.
 THRESHOLD = 0.6
-#: Share of an item's five-word shingles that must be in the passage, for question and answer each.
+#: Share of five-word shingles that must be in the passage: of question and answer each, or of the whole item.
 OVERLAP = 0.8
 SHINGLE = 5
 #: Characters of test items in one index; larger benchmarks take several passes over the corpus.
@@ -57,6 +58,7 @@ class Index:
     ids: list[int]
     question: list[set] = field(default_factory=list)
     answer: list[set] = field(default_factory=list)
+    whole: list[set] = field(default_factory=list)
     longest: int = 0
     #: Number of each term, and its postings: {block of items: [(item, weight)]}.
     terms: dict[bytes, int] = field(default_factory=dict)
@@ -81,6 +83,7 @@ class Index:
             texts.append(Counter(words))
             index.question.append(_shingles(words[:cut]))
             index.answer.append(_shingles(words[cut:]))
+            index.whole.append(_shingles(words))
             index.longest = max(index.longest, len(words))
         n, held = len(texts), Counter(chain.from_iterable(texts))
         mean = sum(t.total() for t in texts) / max(1, n)
@@ -118,7 +121,7 @@ class Index:
         return found
 
     def contained(self, text: str | None) -> dict[int, float]:
-        """{item id: best score} of the items that a text contains, question and answer."""
+        """{item id: best score} of the items that a text contains."""
         words = _words(text or "")
         if not words or not self.ids:
             return {}
@@ -138,7 +141,8 @@ class Index:
                 passage = words[k * step:(k + 2) * step]
                 held = _shingles(passage)
                 for i, score in hits:
-                    if self._overlaps(self.question[i], passage, held) and self._overlaps(self.answer[i], passage, held):
+                    if (self._overlaps(self.whole[i], passage, held)
+                            or self._overlaps(self.question[i], passage, held) and self._overlaps(self.answer[i], passage, held)):
                         best[self.ids[i]] = max(score, best.get(self.ids[i], 0.0))
         return best
 

@@ -48,6 +48,15 @@ def test_question_and_answer_must_both_be_there(spark):
     assert find_contamination(docs, items.limit(0)).count() == find_contamination(docs.limit(0), items).count() == 0
 
 
+def test_one_changed_word_hides_no_item():
+    # A made-up item with a short last sentence.
+    words = [f"w{i}" for i in range(40)]
+    item = lambda w: " ".join(w[:33]) + ". " + " ".join(w[33:])
+    index = Index.build([(1, item(words)), (2, "another item that has nothing to do with it")])
+    for k in range(len(words)):
+        assert list(index.contained("before it " + item([*words[:k], "changed", *words[k + 1:]]) + " after it")) == [1], k
+
+
 def test_blocks_lose_no_item():
     rng = random.Random(2)
     vocabulary = [b"w%d" % i for i in range(300)]
