@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.deploy import ship_package
-from alertlake.llm.tables import settled
+from alertlake.llm.tables import matrix, settled
 from alertlake.sources.tables import read_table
 
 #: Rows of a data block and of a group of queries.
@@ -117,17 +117,6 @@ class Search:
         self.least[rows] = np.maximum(self.least[rows], self.scores[rows, -1])
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Rows of doubles; shorter ones end in zeros."""
-    lengths = column.value_lengths().to_numpy()
-    values = column.flatten().to_numpy()
-    if (lengths == width).all():
-        return values.reshape(-1, width)
-    out = np.zeros((len(lengths), width))
-    out[np.arange(width) < lengths[:, None]] = values
-    return out
-
-
 def _pivots(sample: np.ndarray, most: int) -> np.ndarray:
     """Vectors of a sample that are far from each other."""
     chosen = [sample[0]]
@@ -155,7 +144,7 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     result = "query_id long, rank int, vec_id long, score long"
     if not rows or not width:
         return spark.createDataFrame([], result)
-    sample_ids, sampled = sample.column(0).to_numpy(), _matrix(sample.column(1).combine_chunks(), width)
+    sample_ids, sampled = sample.column(0).to_numpy(), matrix(sample.column(1).combine_chunks(), width)
     pivots = _pivots(sampled, int(min(PIVOTS, 1 + rows // BLOCK)))
     shared = spark.sparkContext.broadcast((pivots, sample_ids, sampled))
 
@@ -163,7 +152,7 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
         """Nearest pivot of each vector; for queries also a score that ``k`` others reach."""
         pivots, sample_ids, sampled = shared.value
         for batch in batches:
-            own, asked = _matrix(batch.column(1), width), batch.column(2).to_numpy(zero_copy_only=False)
+            own, asked = matrix(batch.column(1), width), batch.column(2).to_numpy(zero_copy_only=False)
             cell = ((pivots**2).sum(axis=1) - 2 * own @ pivots.T).argmin(axis=1)
             least = np.full(len(own), _NONE)
             if asked.any() and len(sampled) > k:
@@ -183,7 +172,7 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
 
         def pack_one(table: pa.Table) -> pa.Table:
             table = table.combine_chunks()
-            own = _matrix(table.column("vector").combine_chunks(), width)
+            own = matrix(table.column("vector").combine_chunks(), width)
             center = own.mean(axis=0)
             radius = float(np.sqrt(((own - center) ** 2).sum(axis=1).max()))
             return pa.table([[x] for x in (table.column("vec_id").to_numpy().tobytes(), own.tobytes(),

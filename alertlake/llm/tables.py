@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from alertlake.sinks.folders import run_folder
@@ -15,3 +17,14 @@ def settled(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def matrix(column: pa.Array, width: int) -> np.ndarray:
+    """Lists of doubles as rows of ``width``; shorter ones end in zeros."""
+    lengths = column.value_lengths().to_numpy()
+    values = column.flatten().to_numpy()
+    if (lengths == width).all():
+        return values.reshape(-1, width)
+    out = np.zeros((len(lengths), width))
+    out[np.arange(width) < lengths[:, None]] = values
+    return out
