@@ -179,8 +179,9 @@ def nearest_by_cosine(vectors: DataFrame, is_query, k: int = 5, certainty: float
         project, cells = shared.value
         for batch in batches:
             boxes = cells.distances(units(batch.column(1)) @ project)
-            boxes[np.arange(len(boxes)), batch.column(2).to_numpy()] = np.inf
-            row, cell = np.nonzero(boxes <= stop * batch.column(3).to_numpy()[:, None])
+            near = boxes <= stop * batch.column(3).to_numpy()[:, None]
+            near[np.arange(len(boxes)), batch.column(2).to_numpy()] = False
+            row, cell = np.nonzero(near)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(cell),
                                               batch.column(3).take(pa.array(row))], ["one", "vector", "cell", "worst"])
 
