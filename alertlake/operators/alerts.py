@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.functions import times
-from alertlake.operators.joins import bounded_side
 from alertlake.schemas import ALERT_FIELDS, ALERT_LONG_FIELDS
 
 
@@ -69,11 +68,9 @@ def flow_labels_epoch(alerts: DataFrame, keep: list[str] | None = None) -> DataF
 def flow_labels_local(alerts: DataFrame, sensors: DataFrame) -> DataFrame:
     """Flow labels with wall-clock time in each sensor's registered zone.
 
-    Devices missing from the registry (exact id match) use UTC.  The registry
-    is broadcast after a size check; the alert side is never shuffled.
+    Devices missing from the registry (exact id match) use UTC.
     """
-    zones = bounded_side(sensors.select(
-        F.col("device_id").alias("_device"), F.col("zone").alias("_zone")))
+    zones = sensors.select(F.col("device_id").alias("_device"), F.col("zone").alias("_zone"))
     joined = alerts.join(zones, alerts["device_id"] == zones["_device"], "left")
     zone = F.coalesce(F.col("_zone"), F.lit("UTC"))
     second = times.epoch_second("timestamp")
@@ -90,11 +87,9 @@ def sensor_labels(alerts: DataFrame, device: str) -> DataFrame:
 def sensor_group_labels(alerts: DataFrame, sensors: DataFrame, group: str = "dmz") -> DataFrame:
     """Flow labels for alerts of registered sensors in one sensor group.
 
-    A broadcast left-semi join against the group's registry rows keeps the
-    alerts; a null group never matches.
+    A null group never matches.
     """
-    members = bounded_side(
-        sensors.where(F.col("sensor_group") == F.lit(group)).select("device_id"))
+    members = sensors.where(F.col("sensor_group") == F.lit(group)).select("device_id")
     kept = alerts.join(members, "device_id", "left_semi")
     return flow_labels_text(kept, keep=["device_id"])
 

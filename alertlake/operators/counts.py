@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.functions import times
-from alertlake.operators.joins import bounded_side
 
 # Name of the null group in count documents (a JSON member name cannot be null).
 NULL_DOCUMENT_NAME = "__null__"
@@ -167,7 +166,7 @@ def busiest_seconds(alerts: DataFrame, top: int = 100) -> DataFrame:
 
 def sensor_daily_totals(alerts: DataFrame, sensors: DataFrame) -> DataFrame:
     """Daily totals per registered sensor, by date in the sensor's own zone."""
-    zones = bounded_side(sensors.select("device_id", "zone"))
+    zones = sensors.select("device_id", "zone")
     timed = _seconds(alerts, "device_id").join(zones, "device_id")
     local_date = F.to_date(times.zoned_wall_clock("_second", F.col("zone")))
     return (timed.select("device_id", local_date.alias("local_date"))
@@ -176,7 +175,7 @@ def sensor_daily_totals(alerts: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def unregistered_sensors(alerts: DataFrame, sensors: DataFrame) -> DataFrame:
     """Devices sending alerts that are not in the registry, with volume and range."""
-    known = bounded_side(sensors.select("device_id"))
+    known = sensors.select("device_id")
     rows = (alerts.where(F.col("device_id").isNotNull())
             .join(known, "device_id", "left_anti")
             .select("device_id", times.event_time("timestamp").alias("_t")))
@@ -194,8 +193,10 @@ def distinct_sources_per_hour(alerts: DataFrame, lg_k: int = 14) -> DataFrame:
     """
     hours = _seconds(alerts, "device_id", "src_ip").select(
         "device_id", "src_ip", (F.col("_second") - F.pmod("_second", F.lit(3600))).alias("_hour"))
+    # A sketch passes over empty text, so it gets hashes.
+    source = F.when(F.col("src_ip").isNotNull(), F.xxhash64("src_ip"))
     est = hours.groupBy("device_id", "_hour").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("src_ip", lg_k)), F.lit(0)).alias("sources"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(source, lg_k)), F.lit(0)).alias("sources"))
     return est.select("device_id", times.second_instant("_hour").alias("hour"),
                       F.col("sources").cast("double").alias("sources"))
 
@@ -222,10 +223,10 @@ def sensor_group_totals(alerts: DataFrame, sensors: DataFrame) -> DataFrame:
     """Alerts per registered sensor group and protocol, with sensors and time range.
 
     Only devices in the registry (exact id) count; a null group is its own group.
-    The registry is broadcast after a size check, so the alerts never shuffle
-    for the join; the aggregate combines map-side before its one shuffle.
+    Spark broadcasts a small registry, so the alerts don't shuffle for the join;
+    the aggregate combines map-side before its one shuffle.
     """
-    groups = bounded_side(sensors.select("device_id", "sensor_group"))
+    groups = sensors.select("device_id", "sensor_group")
     rows = alerts.select("device_id", "protocol",
                          times.event_time("timestamp").alias("_t")).join(groups, "device_id")
     return rows.groupBy("sensor_group", "protocol").agg(

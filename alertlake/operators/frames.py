@@ -2,9 +2,9 @@
 
 Decryption uses Spark's built-in ``try_aes_decrypt`` (AES, ECB, PKCS#5), so it
 runs in the JVM inside generated code.  Data keys come from the key-service
-export through a join on the wrapped key; the side is broadcast only after its
-size is checked, and ``data_key`` is dropped as soon as the body is decrypted so
-key material never reaches an output.
+export through a join on the wrapped key, which Spark broadcasts if the export is
+small, and ``data_key`` is dropped as soon as the body is decrypted so key material
+never reaches an output.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.functions import frames as fx
-from alertlake.operators.joins import bounded_side
 from alertlake.schemas import MESSAGE_ID
 
 # Decoding errors, in the order they are checked.
@@ -69,7 +68,7 @@ def key_table(keys: DataFrame) -> DataFrame:
 
 def attach_data_keys(split: DataFrame, keys: DataFrame) -> DataFrame:
     """Left-join the data key of each encrypted frame's wrapped key."""
-    return split.join(bounded_side(key_table(keys), bound=keys), "wrapped_key", "left")
+    return split.join(key_table(keys), "wrapped_key", "left")
 
 
 def decrypt_bodies(keyed: DataFrame) -> DataFrame:
@@ -147,8 +146,7 @@ def wrapped_key_usage(messages: DataFrame, keys: DataFrame) -> DataFrame:
     wk = fx.wrapped_key("value")
     used = (messages.select(wk.alias("wrapped_key")).where(F.col("wrapped_key").isNotNull())
             .groupBy("wrapped_key").agg(F.count(F.lit(1)).alias("messages")))
-    known = bounded_side(keys.select("wrapped_key").distinct().withColumn("_known", F.lit(True)),
-                         bound=keys)
+    known = keys.select("wrapped_key").distinct().withColumn("_known", F.lit(True))
     return used.join(known, "wrapped_key", "left").select(
         "wrapped_key", "messages", F.coalesce(F.col("_known"), F.lit(False)).alias("resolved"))
 

@@ -214,7 +214,7 @@ def latest_status(status: DataFrame) -> DataFrame:
     agg = status.groupBy("device_id").agg(best.alias("_b"), F.count(F.lit(1)).alias("reports"))
     return agg.select(
         "device_id",
-        F.timestamp_millis(F.col("_b.reported_at")).alias("reported_at"),
+        times.millis_instant("_b.reported_at").alias("reported_at"),
         F.col("_b.state").alias("state"),
         F.col("_b.cpu_load").alias("cpu_load"),
         F.col("_b.inline_mode").alias("inline_mode"),
@@ -287,7 +287,7 @@ def sensor_outages(spark: SparkSession, folder: str, limit: int = 3600) -> DataF
     An outage that lasts until the last message of any sensor has no end.
     """
     sensors = tables.sensors(spark, folder).select("device_id")
-    reports = decode_nested(spark, folder).select("device_id", F.timestamp_millis("reported_at").alias("silent_from"))
+    reports = decode_nested(spark, folder).select("device_id", times.millis_instant("reported_at").alias("silent_from"))
     reports = reports.where("silent_from IS NOT NULL").distinct()
     end = tables.status_frames(spark, folder).agg(F.max(F.unix_micros("timestamp"))).first()[0]
     following = F.lead("silent_from").over(Window.partitionBy("device_id").orderBy("silent_from"))

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertlake.functions import times
 from alertlake.operators import alerts as ops
 from alertlake.operators import decode
 from alertlake.sinks import streams as sink
 from alertlake.sinks.folders import run_folder
 from alertlake.sources import tables, topics
-from alertlake.streaming import jobs
+from alertlake.streaming import alarms, jobs, matching, replay
 
 ALERT_SUBJECT = "alerts-value"
 STATUS_SUBJECT = "sensor-status-value"
@@ -123,7 +124,7 @@ def alert_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     alerts = decode.decoded_only(_decoded_alerts(spark, folder, ["partition", "offset"]))
     jobs.await_all(jobs.start_fan_out(alerts, root, f"{root}/_checkpoint"))
     rows = [("labels", spark.read.parquet(f"{root}/labels").count()),
-            ("archive", spark.read.json(f"{root}/archive").count())]
+            ("archive", spark.read.schema(alerts.schema).json(f"{root}/archive").count())]
     rows += [(f"{k}_totals", sink.latest_snapshot(spark, f"{root}/{k}_totals").count()) for k in KINDS]
     return spark.createDataFrame(rows, "output string, rows bigint")
 
@@ -224,3 +225,51 @@ def sensor_latest_status(spark: SparkSession, folder: str) -> DataFrame:
                                                      ["partition", "offset"], landed=True))
     jobs.start_latest_status(status, f"{root}/table", f"{root}/_checkpoint").awaitTermination()
     return sink.last_per_group(spark, f"{root}/table", ["device_id"])
+
+
+def _decoded_reports(spark: SparkSession, folder: str, keep: list[str], landed: bool = True) -> DataFrame:
+    schemas = decode.resolve_subject(tables.schema_catalog(spark, folder), STATUS_SUBJECT)
+    messages = topics.landed_stream(spark, folder, "status_frames").withColumn("broker_time", F.col("timestamp"))
+    return jobs.decoded_stream(messages, schemas, None, keep, landed=landed)
+
+
+def silent_sensor_alarm(spark: SparkSession, folder: str, limit: int = 3600) -> DataFrame:
+    """Alarms for sensors without a status report for ``limit`` seconds, cleared by the next report."""
+    root = run_folder(spark, "silent_sensor_alarm")
+    # A copied message is a report at a time that is known already, so copies may stay.
+    reports = _decoded_reports(spark, folder, ["broker_time"], landed=False).select("device_id", F.col("broker_time").alias("timestamp"), "error")
+    alarms.start_silence_alarms(reports, f"{root}/state", f"{root}/_checkpoint", limit).awaitTermination()
+    return alarms.silence_alarms(spark, f"{root}/state", limit)
+
+
+def alerts_with_reports_live(spark: SparkSession, folder: str, span: int = 300, lateness: int = 172_800) -> DataFrame:
+    """Each alert with the reports that its sensor made within ``span`` seconds of it, joined as both topics arrive."""
+    root = run_folder(spark, "alerts_with_reports_live")
+    schemas = decode.resolve_subject(tables.schema_catalog(spark, folder), ALERT_SUBJECT)
+    messages = topics.landed_stream(spark, folder, "alert_frames").withColumnRenamed("timestamp", "broker_time")
+    keep = ["partition", "offset", "broker_time"]
+    alerts = jobs.decoded_stream(messages, schemas, tables.data_keys(spark, folder), keep, landed=True)
+    reported = F.when(F.col("reported_at").between(times.MIN_EPOCH_MILLI, times.MAX_EPOCH_MILLI), F.col("reported_at"))
+    pairs = matching.alerts_with_reports(alerts, times.event_millis("timestamp"), _decoded_reports(spark, folder, keep), reported, span, lateness)
+    jobs.start_parquet_append(pairs, f"{root}/pairs", f"{root}/_checkpoint").awaitTermination()
+    return spark.read.schema(pairs.schema).parquet(f"{root}/pairs")
+
+
+def quarantine_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Decode the quarantined alert messages again once a new schema version is known.
+
+    The first run knows all versions but the latest.  One row per message that it quarantined: the error then,
+    and the one that is left after the replay.  Events, quarantine and outcomes are kept under ``root``.
+    """
+    root = root or run_folder(spark, "quarantine_replay")
+    catalog, keys = tables.schema_catalog(spark, folder), tables.data_keys(spark, folder)
+    latest = catalog.where(F.col("subject") == ALERT_SUBJECT).agg(F.max("version")).first()[0]
+    before = decode.resolve_subject(catalog.where((F.col("subject") != ALERT_SUBJECT) | (F.col("version") != latest)), ALERT_SUBJECT)
+    events, quarantine, noted = f"{root}/events", f"{root}/quarantine", f"{root}/outcomes"
+    decoded = jobs.decoded_stream(topics.landed_stream(spark, folder, "alert_frames").drop("timestamp"), before, keys,
+                                  ["partition", "offset", "value"], landed=True)
+    replay.start_ingest(decoded, jobs.event_rows, events, quarantine, f"{root}/_checkpoint").awaitTermination()
+    replay.replay(spark, quarantine, noted, events, decode.resolve_subject(catalog, ALERT_SUBJECT), keys, jobs.event_rows)
+    first = spark.read.parquet(quarantine).select("partition", "offset", F.col("error").alias("first_error"))
+    left = replay.quarantined(spark, quarantine, noted).select("partition", "offset", "error")
+    return first.join(left, ["partition", "offset"], "left")

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.operators.joins import bounded_side
 from alertlake.sources.tables import table_path
 
 
@@ -75,8 +74,7 @@ def partition_marks(messages: DataFrame, start) -> DataFrame:
 def after_marks(stream: DataFrame, marks: DataFrame) -> DataFrame:
     """Messages above their partition's mark (partitions without a mark all pass).
 
-    A stream-static join against the marks, one row per topic partition, which
-    is broadcast after a size check.
+    A stream-static join against the marks, one row per topic partition.
     """
-    joined = stream.join(bounded_side(marks), ["topic", "partition"], "left")
+    joined = stream.join(marks, ["topic", "partition"], "left")
     return joined.where(F.col("mark").isNull() | (F.col("offset") > F.col("mark"))).drop("mark")

@@ -27,7 +27,6 @@ from alertlake.operators import alerts as ops
 from alertlake.operators import counts
 from alertlake.operators import decode
 from alertlake.operators import frames as fr
-from alertlake.operators.joins import bounded_side
 from alertlake.sinks.streams import batch_writer
 from alertlake.sources import topics
 
@@ -192,10 +191,10 @@ def start_sensor_group_totals(alerts: DataFrame, sensors: DataFrame, out: str, c
                               trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Running alerts per registered sensor group and protocol, one snapshot per trigger.
 
-    The registry is a static side of a stream-static join (broadcast after a
-    size check); each trigger re-emits the complete totals to its batch folder.
+    The registry is the static side of a stream-static join; each trigger
+    re-emits the complete totals to its batch folder.
     """
-    groups = bounded_side(sensors.select("device_id", "sensor_group"))
+    groups = sensors.select("device_id", "sensor_group")
     rows = alerts.select("device_id", "protocol").join(groups, "device_id")
     totals = rows.groupBy("sensor_group", "protocol").agg(F.count(F.lit(1)).alias("alerts"))
     return _start(totals, checkpoint, trigger, mode="complete",
@@ -220,14 +219,15 @@ def start_latest_status(status: DataFrame, out: str, checkpoint: str,
     """Upsert the latest report per sensor (greatest reported_at, partition, offset).
 
     A late report never replaces a newer one, because the state keeps the
-    maximum; ``reports`` counts every decodable message of the device.
+    maximum; ``reports`` counts every decodable message of the device.  A time
+    outside years 1-9999 is shown as null.
     """
     best = F.max(F.struct("reported_at", "partition", "offset", "state", "cpu_load",
                           "inline_mode"))
     agg = status.groupBy("device_id").agg(best.alias("_b"), F.count(F.lit(1)).alias("reports"))
     def rows(batch: DataFrame) -> DataFrame:
         return batch.select(
-            "device_id", F.timestamp_millis(F.col("_b.reported_at")).alias("reported_at"),
+            "device_id", times.millis_instant("_b.reported_at").alias("reported_at"),
             F.col("_b.state").alias("state"), F.col("_b.cpu_load").alias("cpu_load"),
             F.col("_b.inline_mode").alias("inline_mode"), "reports")
 

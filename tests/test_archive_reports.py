@@ -2,6 +2,7 @@
 
 import pytest
 
+from alertlake.operators import counts
 from alertlake.plans import archive as plans
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows
 
@@ -63,6 +64,13 @@ def test_distinct_sources_within_five_percent(spark, scale):
         assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
 
 
+def test_an_empty_source_is_a_source(spark):
+    """Made-up alerts whose only source is empty text, or missing."""
+    rows = [("5", "a", ""), ("5", "b", None), ("5", "c", ""), ("6", "c", "10.0.0.1"), ("6", "c", None)]
+    got = counts.distinct_sources_per_hour(spark.createDataFrame(rows, "timestamp string, device_id string, src_ip string"))
+    assert {r.device_id: r.sources for r in got.collect()} == {"a": 1.0, "b": 0.0, "c": 2.0}
+
+
 _PER_SECOND = f"""
 SELECT protocol, count(*) AS c FROM {plans._TIMED} WHERE second IS NOT NULL
 GROUP BY protocol, second

@@ -230,3 +230,17 @@ def test_key_value_mismatch_and_lag_on_built_frames(spark, scratch):
     assert (r["device_id"], r["messages"], r["late_10s"], r["late_60s"], r["late_1h"],
             r["ahead"]) == ("s1", 4, 2, 1, 1, 1)
     assert abs(r["max_lag_seconds"] - 4000) < 1e-3
+
+
+def test_schema_usage_equals_a_plain_loop(spark, odd):
+    messages = {(r.partition, r.offset): r for r in plans.tables.alert_frames(spark, odd).collect()}
+    failed = {tuple(r)[:2] for r in plans.frame_errors(spark, odd).collect()}
+    expected = {}
+    for at, r in messages.items():
+        if r.value is not None and len(r.value) >= 5:
+            group = expected.setdefault((r.value[0], int.from_bytes(r.value[1:5], "big", signed=True)), [0, 0, r.timestamp, r.timestamp])
+            group[0] += 1
+            group[1] += at in failed
+            group[2:] = min(group[2], r.timestamp), max(group[3], r.timestamp)
+    got = {(r.magic, r.schema_id): [r.messages, r.undecodable, r.first_seen, r.last_seen] for r in plans.writer_schema_usage(spark, odd).collect()}
+    assert got == expected and len(got) > 4

@@ -1,5 +1,6 @@
 """Topics landed as folders of part files, streamed one file at a time."""
 
+import os
 import random
 import shutil
 
@@ -19,7 +20,10 @@ from alertlake.streaming import jobs
 def landed(spark, scratch, odd):
     """The odd tables, with the alert topic as one file per topic partition."""
     folder = f"{scratch}/landed"
-    shutil.copytree(odd, folder, ignore=shutil.ignore_patterns("alert_frames*"))
+    os.makedirs(folder)
+    for name in os.listdir(odd):
+        if not name.startswith("alert_frames"):
+            shutil.copyfile(f"{odd}/{name}", f"{folder}/{name}")
     messages = tables.alert_frames(spark, odd)
     messages.repartitionByRange(6, "partition").write.parquet(f"{folder}/alert_frames.parquet")
     return folder
