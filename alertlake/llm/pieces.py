@@ -28,8 +28,8 @@ from alertlake.deploy import ship_package
 from alertlake.sources.tables import read_table
 
 SPACE = "▁"
-#: Distinct stretches that a worker remembers.
-_CACHE = 400_000
+#: Distinct stretches that a worker remembers, and the most characters of one.  Longer ones seldom come again.
+_CACHE, _SHORT = 400_000, 24
 _STRETCH = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
 
@@ -128,9 +128,11 @@ class Codec:
                     found += [self.vocabulary.byte_ids[b] for b in c.encode()]
                     run = ""
             found += self._ids(run)
-        if len(self.known) >= _CACHE:
-            self.known.clear()
-        packed = self.known[text] = array("I", found).tobytes()
+        packed = array("I", found).tobytes()
+        if len(text) <= _SHORT:
+            if len(self.known) >= _CACHE:
+                self.known.clear()
+            self.known[text] = packed
         return packed
 
     def encode(self, text: str | None) -> array:

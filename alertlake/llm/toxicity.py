@@ -1,12 +1,12 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Terms are the words of a text and the beginnings of its words, hashed to numbers.  The model
-has a weight per term and a short vector per term; the product of two terms' vectors is the
-weight of their meeting in one text, such as an insult beside the name of a group, which a sum
-of single weights misses.
+Terms are the words of a text and the beginnings of its words, all hashed into ``BUCKETS``.  The model
+has a weight and a short vector per bucket; the product of two vectors is the weight of their meeting
+in one text, such as an insult beside the name of a group, which a sum of single weights misses.
 
-Training uses at most ``TRAIN_ROWS`` labelled documents and the ``TERMS`` terms whose presence
-tells most about the label; these two bounds keep the model small at any corpus size.
+Every bucket takes part in training.  Its input is scaled by how clearly its texts differ in toxicity
+from the others, so that the many neutral words of a text can't outweigh the few that matter.
+Training uses at most ``TRAIN_ROWS`` labelled documents.
 """
 
 from __future__ import annotations
@@ -24,22 +24,23 @@ from alertlake.deploy import ship_package
 from alertlake.llm.tables import settled
 from alertlake.sources.tables import read_table
 
-TRAIN_ROWS = 8000
-TERMS = 512
-#: A term must occur in this many training documents, and stand out by this much (chi-squared, one degree).
-MIN_DOCS, MIN_CHI2 = 3, 40.0
+TRAIN_ROWS, BUCKETS = 8000, 1 << 15
 FACTORS = 4
-#: Pull of all weights towards zero, which a term of few documents cannot outweigh.
-PULL = 5e-4
+#: Chi-squared value at which a term's input has half its full size.
+HALF = 15.0
+#: Pull of all weights towards zero, steps and rows per step of training.
+PULL, STEPS, ROWS = 1e-3, 300, 256
 _PARTING = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _BEGINNINGS = (3, 4, 5, 6)
-_CACHE = 300_000
+#: Words that a worker remembers, and the most bytes of one.
+_CACHE, _SHORT = 300_000, 40
 
 
 def word_terms(word: bytes) -> set[int]:
-    """Hashes of a lower-case word and of its beginnings of three to six letters."""
+    """Buckets of a lower-case word and of its beginnings of three to six letters."""
     letters = word.decode("utf-8")
-    return {zlib.crc32(word)} | {zlib.crc32(f"^{letters[:n]}".encode()) for n in _BEGINNINGS if len(letters) >= n}
+    terms = {word} | {f"^{letters[:n]}".encode() for n in _BEGINNINGS if len(letters) >= n}
+    return {zlib.crc32(t) % BUCKETS for t in terms}
 
 
 def words(text: str | None) -> set[bytes]:
@@ -49,75 +50,84 @@ def words(text: str | None) -> set[bytes]:
 
 @dataclass
 class Model:
-    """``terms`` maps a term's hash to its row in ``weight`` and ``factor``."""
+    """``weight`` has a number and ``factor`` a short vector for each bucket; most are 0."""
 
-    terms: dict[int, int]
     bias: float
     weight: np.ndarray
     factor: np.ndarray
 
-    def margin(self, present: np.ndarray) -> np.ndarray:
-        """Scores before the logistic function, for rows of 0 and 1 per term."""
-        met = present @ self.factor
-        pairs = (met * met - present @ (self.factor * self.factor)).sum(axis=1) / 2
-        return self.bias + present @ self.weight + pairs
-
     def scorer(self):
         """A function from a text to its score between 0 and 1."""
         known: dict[bytes, tuple[int, ...]] = {}
-        find = self.terms.get
-
-        def rows(word: bytes) -> tuple[int, ...]:
-            found = tuple(i for i in map(find, word_terms(word)) if i is not None)
-            if len(known) >= _CACHE:
-                known.clear()
-            known[word] = found
+        counts = (self.weight != 0) | self.factor.any(axis=1)
+
+        def buckets(word: bytes) -> tuple[int, ...]:
+            found = tuple(i for i in word_terms(word) if counts[i])
+            if len(word) <= _SHORT:
+                if len(known) >= _CACHE:
+                    known.clear()
+                known[word] = found
             return found
 
-        nothing = float(_logistic(np.array([self.bias]))[0])
-
         def score(text: str | None) -> float:
             held: set[int] = set()
             for w in words(text):
                 at = known.get(w)
-                held.update(rows(w) if at is None else at)
-            if not held:
-                return nothing
-            at = sorted(held)
+                held.update(buckets(w) if at is None else at)
+            at = np.fromiter(held, np.int64, len(held))
             v = self.factor[at]
             pairs = (v.sum(axis=0) ** 2 - (v * v).sum(axis=0)).sum() / 2
-            return float(_logistic(np.array([self.bias + self.weight[at].sum() + pairs]))[0])
+            return float(_logistic(self.bias + self.weight[at].sum() + pairs))
 
         return score
 
 
-def _logistic(x: np.ndarray) -> np.ndarray:
+def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(present: np.ndarray, toxic: np.ndarray, terms: dict[int, int], steps: int = 400) -> Model:
-    """Fit by logistic loss with Adam over all rows at once.  Without both labels the score is their share."""
-    n, k = present.shape
+def term_scales(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """For each bucket a number from 0 to 1 that grows with the chi-squared value (corrected for continuity) of its presence."""
+    n, bad = len(texts), float(toxic.sum())
+    at, row = np.concatenate(texts), np.repeat(np.arange(n), [len(t) for t in texts])
+    held, toxic_held = np.bincount(at, minlength=BUCKETS).astype(float), np.bincount(at, toxic[row], BUCKETS)
+    apart = np.abs(toxic_held * n - held * bad) - n / 2
+    chi2 = n * np.maximum(0, apart) ** 2 / np.maximum(1, held * (n - held) * bad * (n - bad))
+    return chi2 / (chi2 + HALF)
+
+
+def fit(texts: list[np.ndarray], toxic: np.ndarray) -> Model:
+    """Fit to the buckets and labels of texts by logistic loss with Adam.  Without both labels the score is their share."""
+    n = len(texts)
     share = (toxic.sum() + 0.5) / (n + 1)
+    bias = float(np.log(share / (1 - share)))
+    if toxic.sum() in (0, n):
+        return Model(bias, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
+    scale = term_scales(texts, toxic)
+    texts = [t[scale[t] > 0] for t in texts]  # a term that tells nothing has no input
     rng = np.random.default_rng(0)
-    model = Model(terms, float(np.log(share / (1 - share))), np.zeros(k), rng.normal(0, 0.05, (k, FACTORS)))
-    if not k:
-        return model
-    parts = [np.array([model.bias]), model.weight, model.factor]
-    means, squares = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    for step in range(1, steps + 1):
-        model.bias = float(parts[0][0])
-        wrong = (_logistic(model.margin(present)) - toxic) / n
-        met = present @ model.factor
-        pull = present.T @ wrong
-        slopes = [np.array([wrong.sum()]), pull + PULL * model.weight,
-                  present.T @ (wrong[:, None] * met) - pull[:, None] * model.factor + PULL * model.factor]
-        for p, g, m, s in zip(parts, slopes, means, squares):
-            m += 0.1 * (g - m)
-            s += 0.001 * (g * g - s)
-            p -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
-    model.bias = float(parts[0][0])
-    return model
+    # The first column holds the weights, the others the vectors; the bias is the weight of a bucket in every text.
+    own = np.hstack((np.zeros((BUCKETS + 1, 1)), rng.normal(0, 0.05, (BUCKETS + 1, FACTORS))))
+    own[-1] = [bias] + [0] * FACTORS
+    mean, square = np.zeros_like(own), np.zeros_like(own)
+    order = np.concatenate([rng.permutation(n) for _ in range(1 + STEPS * ROWS // n)])
+    for step in range(1, STEPS + 1):
+        rows = order[(step - 1) * ROWS:step * ROWS]
+        at, row = np.concatenate([texts[i] for i in rows]), np.repeat(np.arange(len(rows)), [len(texts[i]) for i in rows])
+        here = own[at] * scale[at, None]
+        total = np.stack([np.bincount(row, column, len(rows)) for column in here.T], axis=1)
+        alone = np.bincount(row, (here[:, 1:] ** 2).sum(axis=1), len(rows))
+        wrong = (_logistic(own[-1, 0] + total[:, 0] + ((total[:, 1:] ** 2).sum(axis=1) - alone) / 2) - toxic[rows]) / len(rows)
+        by_term = wrong[row] * scale[at]
+        others = np.hstack((np.ones((len(at), 1)), total[row, 1:] - here[:, 1:]))
+        slope = np.stack([np.bincount(at, by_term * column, BUCKETS + 1) for column in others.T], axis=1) + PULL * own
+        slope[-1] = [wrong.sum()] + [0] * FACTORS
+        mean += 0.1 * (slope - mean)
+        square += 0.01 * (slope * slope - square)
+        rate = 0.05 * min(1.0, 2 * (1 - step / STEPS) + 0.02)
+        own -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-5)
+    ready = own[:-1] * scale[:, None]
+    return Model(float(own[-1, 0]), ready[:, 0], ready[:, 1:])
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Model:
@@ -133,33 +143,22 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Model:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sorted(set().union(*map(word_terms, words(t.as_py())))) for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64())), batch.column(1)], ["terms", "toxic"])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), *batch.columns[1:]], ["terms", "toxic", "place"])
 
     # At most ``rows`` pairs of numbers, so sending them to every task is safe.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    sample = settled(sample.mapInArrow(each, "terms array<long>, toxic int")
-                     .withColumn("row", F.monotonically_increasing_id()), "toxicity")
-    n, bad = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    held = sample.select("row", "toxic", F.explode("terms").alias("term"))
-    a, b = F.col("bad"), F.col("n") - F.col("bad")
-    c, d = bad - a, (n - bad) - b
-    chi2 = n * F.pow(a * d - b * c, F.lit(2)) / F.greatest(F.lit(1.0), (a + b) * (c + d) * float(bad) * float(n - bad))
-    best = (held.groupBy("term").agg(F.count("*").cast("double").alias("n"), F.sum("toxic").cast("double").alias("bad"))
-            .where(F.col("n") >= MIN_DOCS).select("term", chi2.alias("chi2")).where(F.col("chi2") >= MIN_CHI2)
-            .orderBy(F.desc("chi2"), "term").limit(TERMS))
-    terms = {r.term: i for i, r in enumerate(best.collect())}
-    kept = F.array(*[F.lit(t) for t in terms]).cast("array<long>")
-    rows_of = sample.select("toxic", F.array_intersect("terms", kept).alias("terms")).collect()
-    present = np.zeros((len(rows_of), len(terms)))
-    for i, r in enumerate(rows_of):
-        present[i, [terms[t] for t in r.terms]] = 1
-    return fit(present, np.array([float(r.toxic) for r in rows_of]), terms)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", F.xxhash64("doc_id", "text").alias("place"))
+    held = settled(sample.mapInArrow(each, "terms array<int>, toxic int, place long"), "toxicity").orderBy("place").limit(rows).toArrow()
+    if not held.num_rows:
+        return fit([np.zeros(0, np.int64)], np.array([0.5]))
+    lists = held.column("terms").combine_chunks()
+    ends = np.cumsum(lists.value_lengths().to_numpy())
+    return fit(np.split(lists.flatten().to_numpy(), ends[:-1]), held.column("toxic").to_numpy().astype(float))
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1; higher: likelier toxic) of every document, from its whole text alone.
 
-    Null and empty texts get the score of a text without any telling term.
+    Null and empty texts get the score of a text without any term.
     """
     ship_package(docs.sparkSession)
 

@@ -29,6 +29,8 @@ from alertlake.sources.tables import read_table
 REVISIT_BYTES = 1000
 #: Bytes of archive that one task reads.
 RANGE_BYTES = 32 << 20
+#: The most tasks that read archives; with more ranges than that, each reads several.
+TASKS = 100_000
 _MAGIC = b"\x1f\x8b\x08"
 _BLOCK = 1 << 20
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -181,7 +183,9 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES, payloads:
                 if rows:
                     yield pack(rows)
 
-    return ranges.repartition("path", "start").select("path", "start").mapInArrow(each, _RECORDS)
+    # Ranges are tiny rows that stand for much data, so their tasks are numbered rather than left to their size.
+    dealt = settled(ranges.select("path", "start"), "warc")
+    return dealt.repartition(max(1, min(TASKS, dealt.count()))).mapInArrow(each, _RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

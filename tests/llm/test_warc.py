@@ -4,6 +4,8 @@ import hashlib
 import io
 import random
 
+from pyspark.sql import functions as F
+
 from alertlake.llm import warc
 from alertlake.sinks.folders import run_folder
 
@@ -42,6 +44,16 @@ def test_repeated_and_odd_pages_in_small_ranges(spark):
         assert all(bytes(r.payload).decode() == (html[r.id] or "") for r in got if r.record_type == "response")
 
 
+def test_ranges_are_read_by_many_tasks(spark):
+    """Also with adaptive execution, which would merge tasks of few bytes."""
+    pages = spark.range(400).selectExpr("id AS page_id", "'http://x/' || id AS url", "repeat(uuid(), 60) AS html")
+    archives = warc.write_archives(pages.coalesce(1), run_folder(spark, "warc-test"))
+    size = archives.agg({"size": "sum"}).first()[0]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    got = warc.read_archives(archives, range_bytes=size // 200 + 1).select("id", F.spark_partition_id().alias("task")).collect()
+    assert len(got) == 400 and len({r.task for r in got}) > 100
+
+
 def test_damage_costs_only_the_damaged_record():
     packed = [warc.record(i, "u", bytes([i]) * 2000, None, "2024-01-01T00:00:00Z") for i in range(4)]
     # Deliberately corrupted: stray gzip magic, a cut record, a cut end.
