@@ -21,8 +21,9 @@ def _turn_hash(*columns: Column | str) -> Column:
 
 
 def _turn_order() -> list[Column]:
-    """What puts the turns of a conversation in order: their numbers, and for equal ones two hashes of role and text."""
-    return [F.col("turn"), _turn_hash("role", "text").alias("a"), _turn_hash(F.lit("second"), "text", "role").alias("b")]
+    """What puts a conversation's turns in order: number, role, the start of the text, and two hashes of both for the rest."""
+    return [F.col("turn"), F.col("role"), F.left(F.col("text"), F.lit(32)).alias("start"), _turn_hash("role", "text").alias("a"),
+            _turn_hash(F.lit("second"), "text", "role").alias("b")]
 
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
         .repartition("conv_id")
         .distinct()
     )
-    order = Window.partitionBy("conv_id").orderBy("turn", "a", "b")
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "start", "a", "b")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         one.withColumn("n", F.row_number().over(order))
@@ -61,8 +62,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def format_chats(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|im_end|>") -> DataFrame:
     """One row per maximal conversation: ``conv_id``, ``n_turns``, ``text``.
 
-    Each turn is ``start role newline text end newline``, in turn order (ties: by
-    hashes of role and text, as in ``prefix_hashes``).  A null role or text is empty.  A space replaces each marker inside
+    Each turn is ``start role newline text end newline``, in turn order (ties: by role,
+    then by the first 32 characters of the text, then in a fixed order).  A null role or text is empty.  A space replaces each marker inside
     roles and texts, so a turn can't end itself or open another.  One conversation is one training example and so one row.
     """
     turns = turns.select("conv_id", "turn", "role", "text")
@@ -71,7 +72,7 @@ def format_chats(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|im
         # A space in a marker's place, so that what stood around it can't form a new one.
         return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit(start), F.lit(" ")), F.lit(end), F.lit(" "))
 
-    shown = F.transform(F.array_sort(F.collect_set(F.struct(*_turn_order(), "role", "text"))), lambda t: F.concat(
+    shown = F.transform(F.array_sort(F.collect_set(F.struct(*_turn_order(), "text"))), lambda t: F.concat(
         F.lit(start), plain(t["role"]), F.lit("\n"), plain(t["text"]), F.lit(end + "\n")))
     return (
         turns.join(maximal_conversations(turns), "conv_id", "left_semi")
