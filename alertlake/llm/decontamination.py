@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.deploy import ship_package
+from alertlake.llm.tables import settled
 from alertlake.sources.tables import read_table
 
 #: Share of an item's own score that a passage must reach.
@@ -38,12 +39,18 @@ _K1, _B = 1.2, 0.75
 _BLOCK_ITEMS, _BLOCKS = 8, 64
 #: Passages that are searched at once.
 _PASSAGES = 256
-#: ASCII characters other than letters and digits part words.
+#: ASCII characters other than letters and digits part words, and so do marks beyond ASCII.
 _PARTING = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-_SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
+_MARKS = "\u00a0-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u00d7\u00f7\u2000-\u206f\u3000-\u303f\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65"
+#: Thai, Lao, Burmese, Khmer, kana and Han are written without spaces, so each of their characters is a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_SPECIAL, _MARK, _ALONE = re.compile(f"[{_MARKS}{_UNSPACED}]"), re.compile(f"[{_MARKS}]"), re.compile(f"([{_UNSPACED}])")
+_SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+|(?<=[\u3002\uff01\uff1f])")
 
 
 def _words(text: str) -> list[bytes]:
+    if not text.isascii() and _SPECIAL.search(text):
+        text = _ALONE.sub(r" \1 ", _MARK.sub(" ", text))
     return text.lower().encode("utf-8", "replace").translate(_PARTING).split()
 
 
@@ -51,6 +58,20 @@ def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[k:] for k in range(min(SHINGLE, len(words)))))) if words else set()
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """What BM25 needs to know of all test items: how many have words, how many words on average, and how many hold each term."""
+
+    items: int
+    mean: float
+    held: dict[bytes, int]
+
+    @staticmethod
+    def of(texts: list[list[bytes]]) -> Statistics:
+        texts = [t for t in texts if t]
+        return Statistics(len(texts), sum(map(len, texts)) / max(1, len(texts)), Counter(chain.from_iterable(map(set, texts))))
+
+
 @dataclass
 class Index:
     """BM25 index of test items, searched by passages."""
@@ -67,11 +88,13 @@ class Index:
     largest: np.ndarray | None = None
 
     @staticmethod
-    def build(items: list[tuple[int, str]]) -> Index:
-        """Index (id, text) items.  An item's last sentence is its answer, all before it the question;
+    def build(items: list[tuple[int, str]], known: Statistics | None = None) -> Index:
+        """Index (id, text) items, which may be a part of all that ``known`` counts.
 
-        a single sentence is cut in the middle.  Items without words can't be found.
+        An item's last sentence is its answer, all before it the question; a single sentence is cut in
+        the middle.  Items without words can't be found.
         """
+        known = known or Statistics.of([_words(text) for _, text in items])
         index, texts = Index([]), []
         for item, text in items:
             sentences = [w for s in _SENTENCE.split(text) if (w := _words(s))]
@@ -85,14 +108,13 @@ class Index:
             index.answer.append(_shingles(words[cut:]))
             index.whole.append(_shingles(words))
             index.longest = max(index.longest, len(words))
-        n, held = len(texts), Counter(chain.from_iterable(texts))
-        mean = sum(t.total() for t in texts) / max(1, n)
-        size = max(_BLOCK_ITEMS, -(-n // _BLOCKS))
-        index.terms = {w: k for k, w in enumerate(held)}
-        index.postings = [defaultdict(list) for _ in held]
-        index.largest = np.zeros((len(held), -(-n // size)), np.float32)
+        n, held = known.items, known.held
+        size = max(_BLOCK_ITEMS, -(-len(texts) // _BLOCKS))
+        index.terms = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
+        index.postings = [defaultdict(list) for _ in index.terms]
+        index.largest = np.zeros((len(index.terms), -(-len(texts) // size)), np.float32)
         for i, t in enumerate(texts):
-            norm = _K1 * (1 - _B + _B * t.total() / mean)
+            norm = _K1 * (1 - _B + _B * t.total() / known.mean)
             raw = {w: math.log(1 + (n - held[w] + 0.5) / (held[w] + 0.5)) * c * (_K1 + 1) / (c + norm) for w, c in t.items()}
             whole = sum(raw.values())
             for w, x in raw.items():
@@ -155,13 +177,34 @@ class Index:
         return len(part & held) >= OVERLAP * len(part)
 
 
-def _indexes(benchmark: DataFrame, index_chars: int) -> list[Index]:
-    """Indexes over all test items, each of about ``index_chars`` characters."""
+def _indexes(benchmark: DataFrame, index_chars: int) -> tuple[int, Iterator[Index]]:
+    """Indexes over all test items, each of about ``index_chars`` characters: how many, and one at a time.
+
+    Statistics are counted over all items, so an item's score doesn't depend on the others in its index.
+    """
     items = benchmark.select("item_id", "text").dropna().distinct()
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     slices = 1 + chars // index_chars
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
-    return [Index.build(sorted((r.item_id, r.text) for r in items.where(part == k).collect())) for k in range(slices)]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [_words(t.as_py()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, words), pa.int64()),
+                                              pa.array([list(set(w)) for w in words], pa.list_(pa.binary()))], ["part", "n", "terms"])
+
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)).alias("part")
+    counted = settled(items.select(part, "text").mapInArrow(split, "part long, n long, terms array<binary>").where("n > 0"), "decontamination")
+    number, mean = counted.agg(F.count("*"), F.avg("n")).first()
+    terms = counted.select("part", F.explode("terms").alias("term"))
+    held = settled(terms.groupBy("term").agg(F.count("*").alias("items"), F.collect_set("part").alias("parts")), "decontamination")
+
+    def built() -> Iterator[Index]:
+        for k in range(slices):
+            own = dict(held.where(F.array_contains("parts", F.lit(k).cast("long"))).select("term", "items").toLocalIterator())
+            known = Statistics(number, mean or 0.0, {bytes(t): n for t, n in own.items()})
+            yield Index.build(sorted((r.item_id, r.text) for r in items.where(part == k).toLocalIterator()), known)
+
+    return slices, built()
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, index_chars: int = INDEX_CHARS) -> DataFrame:
@@ -184,25 +227,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, index_chars: int =
                     ["doc_id", "item_id", "score"])
         return docs.select("doc_id", "text").mapInArrow(each, f"doc_id {kind}, item_id long, score double")
 
-    first, *more = [search(spark.sparkContext.broadcast(i)) for i in _indexes(benchmark, index_chars)]
-    for part in more:
-        first = first.union(part)
-    return first
+    slices, indexes = _indexes(benchmark, index_chars)
+    found = None
+    for index in indexes:
+        part = search(spark.sparkContext.broadcast(index))
+        # With several indexes each pass is finished before the next index is built, so the driver holds one.
+        part = part if slices == 1 else settled(part, "decontamination")
+        found = part if found is None else found.union(part)
+    return found
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, index_chars: int = INDEX_CHARS) -> DataFrame:
     """The rows of ``docs`` whose text contains no test item, with all their columns."""
     spark = docs.sparkSession
     ship_package(spark)
+    at = docs.columns.index("text")
 
-    def clean(index, at: int):
+    def clean(index):
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array([not index.value.contained(t.as_py()) for t in batch.column(at)], pa.bool_()))
         return each
 
-    for index in _indexes(benchmark, index_chars):
-        docs = docs.mapInArrow(clean(spark.sparkContext.broadcast(index), docs.columns.index("text")), docs.schema)
+    slices, indexes = _indexes(benchmark, index_chars)
+    for index in indexes:
+        docs = docs.mapInArrow(clean(spark.sparkContext.broadcast(index)), docs.schema)
+        docs = docs if slices == 1 else settled(docs, "decontamination")
     return docs
 
 

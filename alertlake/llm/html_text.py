@@ -2,7 +2,8 @@
 
 A page is read as a flat list of text blocks.  A block's word count and link density, those of
 its neighbours, and the kind of region it stands in tell whether it belongs to the article.  A
-decision tree, grown from a small table of labelled blocks, makes that choice.
+decision tree, grown from a small table of labelled blocks, makes that choice.  Whatever its name, an
+element that holds most of a page's text is no surroundings.
 """
 
 from __future__ import annotations
@@ -19,19 +20,19 @@ from alertlake.deploy import ship_package
 from alertlake.sources.tables import read_table
 
 #: Labelled blocks: words and link density of the block, of the one before and the one after it,
-#: region (1 article, -1 menu or other surroundings, 0 unmarked), and 1 if it belongs to the article.
+#: region (1 article, 0 unmarked, -1 perhaps and -2 surely a menu or other surroundings), and 1 if it belongs to the article.
 LABELLED_BLOCKS = [
     (8, 0.0, 0, 0.0, 60, 0.0, 1, 1), (60, 0.0, 8, 0.0, 45, 0.0, 1, 1), (2, 0.0, 45, 0.0, 30, 0.0, 1, 1),
     (1, 0.0, 1, 0.0, 0, 0.0, 1, 1), (30, 0.1, 2, 0.0, 0, 0.0, 1, 1), (12, 0.3, 20, 0.0, 2, 1.0, 1, 1),
     # Linked headings, and lists of references and links, inside an article.
     (4, 1.0, 50, 0.0, 5, 1.0, 1, 1), (6, 1.0, 4, 1.0, 3, 1.0, 1, 1), (9, 0.9, 30, 0.0, 40, 0.0, 1, 1),
     (3, 1.0, 0, 0.0, 60, 0.0, 1, 1), (14, 0.6, 2, 0.0, 12, 0.8, 1, 1), (12, 0.8, 14, 0.6, 0, 0.0, 1, 1),
-    (1, 1.0, 0, 0.0, 1, 1.0, -1, 0), (1, 1.0, 1, 1.0, 12, 0.0, -1, 0), (12, 0.0, 1, 1.0, 8, 0.0, -1, 0),
-    (40, 0.0, 1, 1.0, 60, 0.0, -1, 0), (80, 0.0, 60, 0.0, 50, 0.0, -1, 0), (15, 0.2, 45, 0.0, 0, 0.0, -1, 0),
-    (3, 0.0, 70, 0.0, 2, 0.0, -1, 0), (25, 0.05, 80, 0.0, 30, 0.0, -1, 0),
+    (1, 1.0, 0, 0.0, 1, 1.0, -2, 0), (1, 1.0, 1, 1.0, 12, 0.0, -2, 0), (12, 0.0, 1, 1.0, 8, 0.0, -2, 0),
+    (40, 0.0, 1, 1.0, 60, 0.0, -2, 0), (80, 0.0, 60, 0.0, 50, 0.0, -2, 0), (15, 0.2, 45, 0.0, 0, 0.0, -2, 0),
+    (3, 0.0, 70, 0.0, 2, 0.0, -2, 0), (25, 0.05, 80, 0.0, 30, 0.0, -2, 0),
     # The same sizes inside and outside an article.
-    (7, 0.0, 12, 0.0, 20, 0.0, 1, 1), (7, 0.0, 12, 0.0, 20, 0.0, -1, 0), (60, 0.0, 8, 0.0, 45, 0.0, -1, 0),
-    (8, 0.0, 0, 0.0, 60, 0.0, -1, 0), (2, 0.0, 45, 0.0, 30, 0.0, -1, 0), (30, 0.1, 2, 0.0, 0, 0.0, -1, 0),
+    (7, 0.0, 12, 0.0, 20, 0.0, 1, 1), (7, 0.0, 12, 0.0, 20, 0.0, -2, 0), (60, 0.0, 8, 0.0, 45, 0.0, -2, 0),
+    (8, 0.0, 0, 0.0, 60, 0.0, -2, 0), (2, 0.0, 45, 0.0, 30, 0.0, -2, 0), (30, 0.1, 2, 0.0, 0, 0.0, -2, 0),
     (4, 0.0, 3, 1.0, 2, 1.0, 1, 1), (6, 0.0, 2, 1.0, 5, 1.0, 1, 1), (3, 0.0, 5, 0.0, 0, 0.0, 1, 1),
     (4, 0.0, 4, 0.0, 3, 1.0, 1, 1), (5, 0.2, 4, 1.0, 0, 0.0, 1, 1), (1, 0.0, 12, 0.0, 0, 0.0, 1, 1),
     # Pages that mark no regions.
@@ -44,6 +45,11 @@ LABELLED_BLOCKS = [
     (20, 0.8, 3, 1.0, 15, 0.7, 0, 0), (15, 0.7, 20, 0.8, 2, 1.0, 0, 0), (4, 0.0, 3, 1.0, 2, 1.0, 0, 0),
     (6, 0.0, 2, 1.0, 5, 1.0, 0, 0), (5, 0.2, 4, 1.0, 0, 0.0, 0, 0), (3, 0.0, 5, 0.0, 0, 0.0, 0, 0),
     (9, 0.5, 35, 0.0, 2, 1.0, 0, 0), (30, 0.6, 60, 0.0, 3, 1.0, 0, 0), (4, 0.0, 4, 0.0, 3, 1.0, 0, 0),
+    # Parts with a name that articles and their surroundings share, such as "social" or "header".
+    (60, 0.0, 8, 0.0, 45, 0.0, -1, 1), (45, 0.05, 60, 0.0, 35, 0.1, -1, 1), (35, 0.1, 45, 0.0, 4, 1.0, -1, 1), (40, 0.0, 2, 1.0, 50, 0.0, -1, 1),
+    (8, 0.0, 3, 1.0, 60, 0.0, -1, 1), (14, 0.0, 40, 0.0, 55, 0.0, -1, 1), (30, 0.0, 0, 0.0, 0, 0.0, -1, 1),
+    (2, 1.0, 0, 0.0, 3, 1.0, -1, 0), (3, 1.0, 2, 1.0, 60, 0.0, -1, 0), (4, 0.0, 3, 1.0, 2, 1.0, -1, 0), (12, 0.7, 40, 0.0, 9, 0.6, -1, 0),
+    (25, 0.9, 4, 1.0, 60, 0.0, -1, 0), (9, 0.0, 2, 1.0, 3, 1.0, -1, 0), (3, 0.0, 60, 0.0, 1, 1.0, -1, 0), (5, 0.0, 0, 0.0, 2, 1.0, -1, 0),
 ]
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*+(?:>|\Z)""", re.S)
@@ -56,35 +62,54 @@ _AROUND = frozenset("aside button dialog footer form head header menu nav select
 _ARTICLE = frozenset(("article", "main"))
 #: Parts of class, id and role names that mark what surrounds an article.
 _NAMES = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer form login menu modal nav navbar navigation newsletter notice notification "
-    "popup promo promotion related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement advertising breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies disqus footer login modal nav navbar navigation newsletter popup sidebar signup sponsor sponsored subscribe".split())
+#: Those that articles often have too.
+_HINTS = frozenset("banner form header menu notice notification promo promotion related respond search share sharing social toolbar widget".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[A-Za-z][a-z]*")
 
 
 @cache
-def _region(tag: str, attributes: str) -> int:
-    """1 if an element holds an article, -1 if it surrounds one, else 0.
-
-    Article and main tags say more than their names, which often list topics and settings.
-    """
-    if tag in ("html", "body"):
-        return 0
-    if tag in _ARTICLE:
-        return 1
+def _named(attributes: str) -> int:
+    """-2 if an element's names mark surroundings, -1 if they may, else 0."""
+    found = 0
     for names in _NAMED.findall(attributes):
         for name in "".join(names).split():
             parts = {w.lower() for w in _WORDS.findall(name)}
-            if parts & _NAMES and not parts & {"has", "no", "with", "without"}:
-                return -1
-    return -1 if tag in _AROUND else 0
+            if not parts & {"has", "no", "with", "without"}:
+                found = min(found, -2 if parts & _NAMES else -1 if parts & _HINTS else 0)
+    return found
+
+
+def _regions(elements: list[tuple[int, str, int]], words: list[int]) -> list[int]:
+    """The region of each element (number of its parent, tag, what its names say); ``words`` holds those directly in it."""
+    inside, has_article = list(words), [tag in _ARTICLE for _, tag, _ in elements]
+    for k in range(len(elements) - 1, 0, -1):  # parents come before their children
+        inside[elements[k][0]] += inside[k]
+        has_article[elements[k][0]] |= has_article[k]
+    regions = [0]
+    for k, (parent, tag, named) in enumerate(elements[1:], 1):
+        outer = regions[parent]
+        if tag in _ARTICLE:  # the tag says more than its names, but for a comment or teaser inside an article
+            own = named if tag == "article" and outer == 1 and named else 1
+        elif tag in ("html", "body"):
+            own = 0
+        elif tag == "header" and outer == 1:
+            own = named  # an article's own heading
+        else:
+            own = -2 if tag in _AROUND else named
+        if own < 0 and tag != "head" and 2 * inside[k] > inside[0] and (has_article[k] or not has_article[0]):
+            own = 0
+        regions.append(min(outer, own) if min(outer, own) < 0 else max(outer, own))
+    return regions
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """Text, words, linked words and region of each non-empty text block, in page order."""
     blocks, text, linked = [], [], []
-    held: list[tuple[str, int]] = []  # open elements and the region inside them
+    elements, words = [(0, "", 0)], [0]  # every element, the page itself first, and the words directly in it
+    held = [0]  # those open
     in_link, at = False, 0
 
     def end_block() -> None:
@@ -92,7 +117,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
                 links = len(html.unescape("".join(linked)).split()) if linked else 0
-                blocks.append((joined, joined.count(" ") + 1, links, held[-1][1] if held else 0))
+                blocks.append((joined, joined.count(" ") + 1, links, held[-1]))
+                words[held[-1]] += blocks[-1][1]
             text.clear()
             linked.clear()
 
@@ -123,26 +149,20 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         elif tag in _BLOCKS:
             end_block()
             if closing:
-                for k in range(len(held) - 1, -1, -1):
-                    if held[k][0] == tag:
+                for k in range(len(held) - 1, 0, -1):
+                    if elements[held[k]][1] == tag:
                         del held[k:]
                         break
             elif tag != "hr":
-                if held and held[-1][0] in ("p", tag) and held[-1][0] in ("p", "li", "dt", "dd", "td", "th", "tr", "option"):
+                last = elements[held[-1]][1]
+                if last in ("p", tag) and last in ("p", "li", "dt", "dd", "td", "th", "tr", "option"):
                     held.pop()
-                outer = held[-1][1] if held else 0
-                own = _region(tag, m[3]) if m[3] or tag in _AROUND or tag in _ARTICLE else 0
-                if outer == 1 and tag == "header" and not _named_around(m[3]):
-                    own = 0  # an article's own heading
-                elif tag == "article" and any(t == tag for t, _ in held) and _named_around(m[3]):
-                    own = -1  # a comment or teaser inside an article
-                held.append((tag, -1 if -1 in (outer, own) else outer or own))
+                elements.append((held[-1], tag, _named(m[3]) if m[3] else 0))
+                words.append(0)
+                held.append(len(elements) - 1)
     end_block()
-    return blocks
-
-
-def _named_around(attributes: str) -> bool:
-    return bool(attributes) and _region("div", attributes) == -1
+    regions = _regions(elements, words)
+    return [(joined, n, links, regions[k]) for joined, n, links, k in blocks]
 
 
 def _features(blocks: list[tuple[str, int, int, int]]) -> Iterator[tuple]:

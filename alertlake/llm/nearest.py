@@ -165,7 +165,7 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
 
     placed = settled(points.mapInArrow(place, "vec_id long, vector array<double>, is_query boolean, cell long, least long"), "nearest")
 
-    def pack(rows: DataFrame, size: int, names: list[str]) -> DataFrame:
+    def pack(rows: DataFrame, size: int) -> DataFrame:
         """One row per block: its members' ids, vectors and bounds, and the ball that holds them."""
         parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("parts"))
         dealt = rows.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
@@ -175,34 +175,37 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
             own = matrix(table.column("vector").combine_chunks(), width)
             center = own.mean(axis=0)
             radius = float(np.sqrt(((own - center) ** 2).sum(axis=1).max()))
-            return pa.table([[x] for x in (table.column("vec_id").to_numpy().tobytes(), own.tobytes(),
+            number = table.column("cell")[0].as_py() << 40 | table.column("part")[0].as_py()
+            return pa.table([[x] for x in (number, table.column("vec_id").to_numpy().tobytes(), own.tobytes(),
                                            table.column("least").to_numpy().tobytes(), center.tolist(), radius,
                                            table.column("least").to_numpy().min())], names=names)
 
-        ddl = ", ".join(f"{n} {t}" for n, t in zip(names, ["binary", "binary", "binary", "array<double>", "double", "long"]))
+        names = ["number", "ids", "vectors", "bounds", "center", "radius", "worst"]
+        ddl = ", ".join(f"{n} {t}" for n, t in zip(names, ["long", "binary", "binary", "binary", "array<double>", "double", "long"]))
         return settled(dealt.groupBy("cell", "part").applyInArrow(pack_one, ddl), "nearest")
 
-    blocks = pack(placed, BLOCK, ["ids", "vectors", "bounds", "center", "radius", "worst"])
-    groups = pack(placed.where("is_query"), GROUP, ["q_ids", "q_vectors", "q_bounds", "q_center", "q_radius", "q_worst"])
+    blocks, groups = pack(placed, BLOCK), pack(placed.where("is_query"), GROUP)
     product = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     norm = lambda a: F.sqrt(product(a, a))
+    # Only the balls of blocks and groups are compared with each other; the vectors of those that meet follow.
+    balls = blocks.select(F.col("number").alias("block"), "center", "radius")
+    asked = groups.select(F.col("number").alias("group"), F.col("center").alias("q_center"), F.col("radius").alias("q_radius"), "worst")
     most = (product("center", "q_center") + norm("center") * F.col("q_radius") + norm("q_center") * F.col("radius")
             + F.col("radius") * F.col("q_radius"))
-    meets = blocks.join(groups, most + 1 + F.abs(most) * 1e-9 >= F.col("q_worst"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                get = lambda name, kind=np.int64: np.frombuffer(batch.column(name)[row].as_buffer(), kind)
-                found = Search(get("q_ids"), get("q_vectors", np.float64).reshape(-1, width), get("q_bounds"), k)
-                found.add(get("ids"), get("vectors", np.float64).reshape(-1, width))
-                held = found.scores > _NONE
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(found.ids, held.sum(axis=1))), pa.array(found.found[held]), pa.array(found.scores[held])],
-                    ["query_id", "vec_id", "score"])
+    pairs = settled(balls.join(asked, most + 1 + F.abs(most) * 1e-9 >= F.col("worst")).select("block", "group"), "nearest")
+    data = pairs.join(blocks.select(F.col("number").alias("block"), "ids", "vectors"), "block")
+    pairs = pairs.select(*[F.col(c).alias(c) for c in pairs.columns])  # other columns than those of the data side
+    queries = pairs.join(groups.select(F.col("number").alias("group"), "ids", "vectors", "bounds"), "group")
+
+    def search(queries: pa.Table, data: pa.Table) -> pa.Table:
+        get = lambda table, name, kind=np.int64: np.frombuffer(table.column(name)[0].as_buffer(), kind)
+        found = Search(get(queries, "ids"), get(queries, "vectors", np.float64).reshape(-1, width), get(queries, "bounds"), k)
+        found.add(get(data, "ids"), get(data, "vectors", np.float64).reshape(-1, width))
+        held = found.scores > _NONE
+        return pa.table({"query_id": np.repeat(found.ids, held.sum(axis=1)), "vec_id": found.found[held], "score": found.scores[held]})
 
     # Every block offers k rows per query at most, so a query's window stays small.
-    offers = meets.select("q_ids", "q_vectors", "q_bounds", "ids", "vectors").mapInArrow(search, "query_id long, vec_id long, score long")
+    offers = queries.groupBy("block", "group").cogroup(data.groupBy("block", "group")).applyInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (offers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

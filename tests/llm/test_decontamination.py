@@ -48,6 +48,22 @@ def test_question_and_answer_must_both_be_there(spark):
     assert find_contamination(docs, items.limit(0)).count() == find_contamination(docs.limit(0), items).count() == 0
 
 
+def test_one_index_and_many_give_equal_scores(spark, docs_folder):
+    docs, items = (spark.read.parquet(f"{docs_folder}/{name}.parquet") for name in ("documents", "benchmark"))
+    one, many = (sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in find_contamination(docs, items, chars).collect()) for chars in (1 << 25, 4000))
+    assert one == many != []
+
+
+def test_items_in_texts_without_spaces(spark):
+    """Made-up questions in Chinese and Japanese, and one between typographic marks."""
+    items = [(1, "\u54ea\u6761\u6cb3\u6d41\u7ecf\u8fd9\u5ea7\u53e4\u8001\u7684\u57ce\u5e02\uff1f\u963f\u52d2\u6cb3\u3002"), (2, "\u6771\u4eac\u306e\u3044\u3061\u3070\u3093\u9ad8\u3044\u5c71\u306f\u4f55\u3067\u3059\u304b"),
+             (3, "which river flows through the old town")]
+    texts = ["\u4eca\u5929\u5929\u6c14\u5f88\u597d" * 20 + items[0][1] + "\u6211\u4eec\u53bb\u516c\u56ed" * 20, "\u3048\u3048\u3068" * 9 + items[1][1] + "\u3042", f"he asked\u2014\u201c{items[2][1]}\u201d\u2026and left", "\u57ce\u5e02" * 30]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_one_changed_word_hides_no_item():
     # A made-up item with a short last sentence.
     words = [f"w{i}" for i in range(40)]

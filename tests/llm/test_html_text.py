@@ -45,6 +45,28 @@ def test_article_tags_outrank_their_names():
     assert main_text(page, TREE) == "Some words."
 
 
+def test_names_never_empty_a_page():
+    """Elements that hold the article are no surroundings, whatever they are called."""
+    text = "These are the words of a whole article, which is all that the page has to say. " * 3
+    for start in ('<div class="post category-social"><h1>A title</h1><p>', '<div class="site-content sidebar-right"><article><h1>A title</h1><p>',
+                  '<form id="aspnetForm"><article><h1>A title</h1><p>', '<div class="comments-open footer-dark"><h1>A title</h1><p>'):
+        page = f'<nav><ul><li><a href=/>Home</a><li><a href=/b>More</a></ul></nav>{start}{text}</p></div><footer>Imprint</footer>'
+        assert main_text(page, TREE) == "A title\n\n" + text.strip(), start
+    # A teaser in a real sidebar, and comments that are longer than the article.
+    page = f'<article><p>{text}</p></article><aside><article><p>Teaser</p></article></aside><div class="comments"><p>{text * 4}</p></div>'
+    assert main_text(page, TREE) == text.strip()
+
+
+def test_content_decides_on_pages_with_regions():
+    """The same place in a page with menus and a footer: words and links make the difference."""
+    long = "These are words of a text that goes on for quite a while and links to nothing. " * 3
+    around = lambda part: f'<nav><a href=/>Home</a></nav><div>{long}</div><div class="social">{part}</div><div>{long}</div><footer>Imprint</footer>'
+    kept = lambda part: len(main_text(around(part), TREE).split("\n\n")) == 3
+    assert kept(long) and not kept(f"<a href=/x>{long}</a>") and not kept("<a href=/x>Share</a>")
+    plain = lambda part: f"<nav><a href=/>Home</a></nav><div>{long}</div><div>{part}</div><div><a href=/n>Next</a></div><footer>Imprint</footer>"
+    assert len(main_text(plain(long), TREE)) > len(main_text(plain("Two words"), TREE)) == len(main_text(plain(f"<a href=/>{long}</a>"), TREE))
+
+
 def test_links_inside_an_article_stay():
     long = "This is a sentence of the article with quite a few words in it. " * 4
     page = f'''<nav><a href=/>Home</a></nav><article><h1><a href=/1>Title of it</a></h1><p>{long}</p><h2><a href=#s>Section</a></h2>

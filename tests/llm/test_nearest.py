@@ -40,6 +40,13 @@ def test_many_small_blocks(spark, monkeypatch):
     assert sorted(tuple(r) for r in got) == plain_top(rows, lambda i: i % 7 == 0, k=4)
 
 
+def test_no_vectors_in_the_cross_comparison(spark, docs_folder, capsys):
+    """Blocks and queries are paired up by their balls alone, which are written before any vector is fetched."""
+    nearest.embedding_neighbours(spark, docs_folder).explain()
+    text = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in text and "NestedLoop" not in text and "Cartesian" not in text
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "vec_id long, vector array<double>")
     got = nearest.top_by_inner_product(table, F.lit(True)).collect()
