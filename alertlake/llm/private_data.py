@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.  Each of their
 values is a protected entity.  A term that keeps turning up beside one entity reveals it even
 where the identifier itself is hidden.  How much it reveals is measured over the whole corpus as
-the pointwise mutual information of term and entity, divided by the information that the entity
-itself carries: 0 for independence, 1 for a term that never occurs elsewhere.  Terms over a
-threshold are generalised, and over a higher one removed, wherever they occur in any text.
+the information about the entity that is still missing once the term is known: the surprisal
+-log2 p(entity | term), where p is the part of the term's places that are beside the entity.  Terms
+that leave less than a threshold are generalised, and below a lower one removed, wherever they
+occur in any text.  Text without the term changes neither, so a growing corpus hides no further words.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
 NEARBY = 60
 #: Different surroundings in which a term must stand beside an entity before it is judged.
 SUPPORT = 3
-#: Share of an entity's information from which a term is generalised, and from which it is removed.
-GENERALISE, REMOVE = 0.9, 0.97
+#: Bits missing about an entity, up to which a term is generalised, and up to which it is removed.
+GENERALISE, REMOVE = 1.0, 0.15
+#: Copies of a text that one task joins, where a text has more than a ten-thousandth of all rows.
+COPIES = 1000
 _TERM = r"\p{L}{3,}"
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -124,7 +127,7 @@ def marked_texts(docs: DataFrame) -> DataFrame:
 
 
 def telling_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """Terms that reveal an entity: ``term`` (hash) and ``share``, the part of the entity's information revealed.
+    """Terms that reveal an entity: ``term`` (hash) and ``missing``, the bits about the entity that the term leaves open.
 
     Written to disk, so that its size is known when it is joined with every word of the corpus.
     """
@@ -135,40 +138,56 @@ def telling_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
     pairs = (near.groupBy("entity", "term", "around").agg(F.count("*").alias("n"))
              .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("support"))
              .where(F.col("support") >= SUPPORT))
-    entities = (marked.select(F.explode("entities.entity").alias("entity")).groupBy("entity").agg(F.count("*").alias("of_entity")))
     # Every word of the corpus is counted; only hashes and counts are exchanged.
     words = (docs.select(F.explode(_words()).alias("word")).where(F.length("word") >= 3)
              .groupBy(_term("word").alias("term")).agg(F.count("*").alias("of_term")))
-    positions = marked.agg(F.sum("size")).first()[0] or 1
-    share = 1 + F.log(F.col("together") / F.greatest("of_term", "together")) / F.log(F.lit(float(positions + 1)) / F.col("of_entity"))
-    telling = pairs.join(entities, "entity").join(words, "term").select("term", share.alias("share")).where(F.col("share") >= GENERALISE)
-    return settled(telling.groupBy("term").agg(F.max("share").alias("share")), "private-data")
+    missing = F.log2(F.greatest("of_term", "together") / F.col("together"))
+    telling = pairs.join(words, "term").select("term", missing.alias("missing")).where(F.col("missing") <= GENERALISE)
+    return settled(telling.groupBy("term").agg(F.min("missing").alias("missing")), "private-data")
 
 
 def revealing_terms(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """Every occurrence of a telling term, by text: ``k1``, ``k2``, ``terms``.
+    """Every occurrence of a telling term, by text: ``k1``, ``k2``, ``terms``.  Written to disk.
 
-    A term span is start, end and ``share``.
+    A term span is start, end and ``missing``.  Copies of a text are searched once.
     """
     texts = docs.select(*_text_key(F.col("text")), "text")
     # The telling words of each text, as they are written there.
     held = (texts.select("k1", "k2", F.explode(F.array_distinct(_words())).alias("word")).where(F.length("word") >= 3)
             .withColumn("term", _term("word")).join(telling_terms(docs, marked), "term")
-            .groupBy("k1", "k2").agg(F.collect_set(F.struct("word", "share")).alias("words")))
-    # Only texts that hold one are searched for the places.
+            .groupBy("k1", "k2").agg(F.collect_set(F.struct("word", "missing")).alias("words")))
+    # Only texts that hold one are searched for the places.  Each task passes on one copy of a text.
+    held = settled(held, "private-data")
+    one = with_facts(texts, held.select("k1", "k2", F.lit(True).alias("holds")), "inner").groupBy("k1", "k2").agg(F.min("text").alias("text"))
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("words.word", "|"), F.lit(r")(?!\p{L})"))
-    found = texts.join(settled(held, "private-data"), ["k1", "k2"]).withColumn("pattern", pattern)
+    found = one.join(held, ["k1", "k2"]).withColumn("pattern", pattern)
     found = found.withColumn("found", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
-    shares = F.map_from_entries("words")
+    bits = F.map_from_entries("words")
     terms = F.transform(_spans(F.col("text"), F.col("found"), F.col("pattern")), lambda t: F.struct(
-        t["start"].alias("start"), t["end"].alias("end"), F.element_at(shares, t["value"]).alias("share")))
-    return found.select("k1", "k2", terms.alias("terms")).dropDuplicates(["k1", "k2"])
+        t["start"].alias("start"), t["end"].alias("end"), F.element_at(bits, t["value"]).alias("missing")))
+    return settled(found.select("k1", "k2", terms.alias("terms")), "private-data")
+
+
+def with_facts(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined with one row of ``facts`` for each text key (k1, k2), where one text may make up most rows.
+
+    The rows of a very common text are dealt over several tasks, each with its own copy of the fact.
+    """
+    key = ["k1", "k2"]
+    counted = rows.groupBy(*key).agg(F.count("*").alias("copies"))
+    limit = F.greatest(F.lit(COPIES), F.floor(F.lit(rows.count()) / 10_000))
+    # At most 10,000 texts can have over a ten-thousandth of all rows each.
+    common = F.broadcast(settled(counted.where(F.col("copies") > limit).select(*key, F.ceil(F.col("copies") / limit).alias("parts")), "private-data"))
+    number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce("parts", F.lit(1)))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))
+    dealt = rows.join(common, key, "left").withColumn("part", number).drop("parts")
+    return dealt.join(facts.join(common, key, "left").withColumn("part", every).drop("parts"), [*key, "part"], how).drop("part")
 
 
 def _clear_terms() -> Column:
     """The term spans that no identifier covers."""
     base = F.concat(*PATTERNS)
-    return F.filter(F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,share:double>>")),
+    return F.filter(F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,missing:double>>")),
                     lambda t: ~F.exists(base, lambda b: (t["start"] < b["end"]) & (b["start"] < t["end"])))
 
 
@@ -178,7 +197,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
     Null texts are empty.  Repeated rows stay; other columns are ignored.
     """
     marked = marked_texts(docs)
-    return marked.join(revealing_terms(docs, marked), ["k1", "k2"], "left").select("doc_id", *PATTERNS, _clear_terms().alias("terms"))
+    return with_facts(marked.drop("entities"), revealing_terms(docs, marked), "left").select("doc_id", *PATTERNS, _clear_terms().alias("terms"))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
@@ -194,7 +213,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
               .withColumns({k: F.coalesce(k, F.array().cast("array<struct<start:int,end:int>>")) for k in PATTERNS}))
     named = [_labelled(k, f"[{k}]") for k in PATTERNS]
     terms = F.transform(_clear_terms(), lambda t: F.struct(
-        t["start"].alias("start"), t["end"].alias("end"), F.when(t["share"] < REMOVE, F.lit("[term]")).otherwise(F.lit("")).alias("label")))
+        t["start"].alias("start"), t["end"].alias("end"), F.when(t["missing"] > REMOVE, F.lit("[term]")).otherwise(F.lit("")).alias("label")))
     hidden = hidden.select("k1", "k2", F.array_sort(F.concat(*named, terms)).alias("hidden"))
     k1, k2 = _text_key(F.col("text"))
     text = F.col("text")
@@ -207,10 +226,9 @@ def sanitised(docs: DataFrame) -> DataFrame:
 
     clean = F.aggregate("hidden", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), hide,
                         lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    found = F.struct("k1", "k2", "hidden").alias("private_data_of_text")
-    spans = hidden.select(F.struct("k1", "k2").alias("text_key"), found)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.struct(k1, k2).alias("text_key"), "text")
-    joined = rows.join(spans, "text_key", "left").withColumn("hidden", F.col("private_data_of_text.hidden"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, k1, k2, "text")
+    joined = with_facts(rows, settled(hidden, "private-data"), "left")
     joined = joined.withColumn("clean", F.when(F.col("hidden").isNull(), text).otherwise(clean))
     return joined.select(*[F.col("clean").alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 

@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from alertlake.llm import private_data
 from alertlake.llm.private_data import document_private_data, private_spans, sanitised
 
 PLAIN = {
@@ -90,6 +91,51 @@ def test_terms_go_wherever_they_occur(spark):
     assert spans == {i: [m.span() for m in re.finditer(r"(?i)zebulon(?![a-z])", t)] for i, t, _ in more}
 
 
+def test_unrelated_text_hides_no_further_word(spark):
+    """Made-up notes: one word is beside an address in a third of its places, another in two thirds."""
+    rng = random.Random(3)
+    filler = lambda n=14: " ".join(f"w{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}x" for _ in range(n))
+    texts = [f"{filler()} often mostly a.b@mail.example {filler()}" for _ in range(6)]
+    texts += [f"{filler()} often {filler()}" for _ in range(12)] + [f"{filler()} mostly {filler()}" for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    more = docs.union(spark.createDataFrame([(1000 + i, filler(60)) for i in range(3000)], docs.schema))
+    small, large = ({r.doc_id: r.text for r in sanitised(d).where("doc_id < 1000").collect()} for d in (docs, more))
+    assert small == large and all("often" in t for i, t in small.items() if "often" in texts[i])
+    assert not any("mostly" in t for t in small.values()) and "[word]" in small[0]
+
+
+def test_telling_terms_equal_a_plain_count(spark, docs_folder):
+    docs = spark.read.parquet(f"{docs_folder}/documents.parquet").select("doc_id", "text")
+    texts, near, places = [r.text or "" for r in docs.collect()], {}, {}
+    size = private_data.NEARBY
+    for text in texts:
+        for w in re.findall(r"[^\W\d_]+", text):
+            places[w.lower()] = places.get(w.lower(), 0) + 1
+        for kind, spans in plain_spans(text).items():
+            for a, b in spans:
+                sides = re.sub(r"^[^\W\d_]+", "", text[max(0, a - size):a]), re.sub(r"[^\W\d_]+$", "", text[b:b + size])
+                around = sides[0], a - len(sides[0]), sides[1], b
+                for w in re.findall(r"[^\W\d_]{3,}", sides[0]) + re.findall(r"[^\W\d_]{3,}", sides[1]):
+                    near.setdefault((kind, text[a:b].lower(), w.lower()), []).append(around)
+    want = {w for (_, _, w), held in near.items() if len(set(held)) >= private_data.SUPPORT and 2 * len(held) >= places[w]}
+    marked = private_data.marked_texts(docs)
+    got = {r.term for r in private_data.telling_terms(docs, marked).collect()}
+    hashes = {r.term for r in spark.createDataFrame([(w,) for w in want], "word string").select(private_data._term("word").alias("term")).collect()} if want else set()
+    assert got == hashes
+
+
+def test_a_common_text_is_spread(spark):
+    """A text with most of all rows is joined by several tasks, and every row keeps its fact."""
+    session = spark.newSession()
+    for name, value in {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}.items():
+        session.conf.set(name, value)
+    rows = session.range(40_000).selectExpr("IF(id % 10 < 9, 1L, id) AS k1", "7L AS k2", "id")
+    facts = rows.select("k1", "k2").distinct().selectExpr("k1", "k2", "k1 * 2 AS fact")
+    got = private_data.with_facts(rows, facts, "left").withColumn("task", F.spark_partition_id())
+    assert got.where("fact = 2 * k1").count() == got.select("id").distinct().count() == 40_000
+    assert max(r["count"] for r in got.groupBy("task").count().collect()) < 10_000
+
+
 def test_overlapping_identifiers_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "call +1 4111 1111 1111 or a@1.2.3.4 now")], "doc_id int, text string")
     assert sanitised(docs).first().text == "call [phone] or [email] now"
