@@ -26,8 +26,9 @@ from alertlake.sources.tables import read_table
 
 TRAIN_ROWS, BUCKETS = 8000, 1 << 15
 FACTORS = 4
-#: Chi-squared value at which a term's input has half its full size.
-HALF = 15.0
+#: Chi-squared value at which a term's input has half its full size; with few texts a sixth of the largest possible value.
+#: The input falls with the third power below it, or the thousands of neutral terms of a very long text would add up.
+HALF = 30.0
 #: Pull of all weights towards zero, steps and rows per step of training.
 PULL, STEPS, ROWS = 1e-3, 300, 256
 _PARTING = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -93,7 +94,7 @@ def term_scales(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     held, toxic_held = np.bincount(at, minlength=BUCKETS).astype(float), np.bincount(at, toxic[row], BUCKETS)
     apart = np.abs(toxic_held * n - held * bad) - n / 2
     chi2 = n * np.maximum(0, apart) ** 2 / np.maximum(1, held * (n - held) * bad * (n - bad))
-    return chi2 / (chi2 + HALF)
+    return chi2**3 / (chi2**3 + min(HALF, n / 6) ** 3)
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray) -> Model:
