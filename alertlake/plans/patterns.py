@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from alertlake.operators import decode, history, patterns, shifts
 from alertlake.plans.frames import decoded_alerts
 from alertlake.plans.sql_parts import SECOND, instant
-from alertlake.sinks import lookup
+from alertlake.sinks import activity, lookup
 from alertlake.sinks.folders import run_folder
 from alertlake.sources import tables
 
@@ -84,3 +84,23 @@ ADDRESS_ALERTS_SQL = """
 WITH busiest AS (SELECT src_ip FROM alert_archive WHERE src_ip IS NOT NULL GROUP BY src_ip ORDER BY count(*) DESC, src_ip LIMIT 1)
 SELECT a.* FROM alert_archive a, busiest b WHERE a.src_ip = b.src_ip OR a.dest_ip = b.src_ip
 """
+
+
+def active_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct source addresses of each day and of the 7 and 30 days up to it, to see whether attacks spread.
+
+    The archive is first reduced to a sketch per sensor and day.  A deployment adds each new day's alerts
+    to the sketches and never reads the old ones again.
+    """
+    path = run_folder(spark, "active_sources")
+    activity.add_alerts(tables.alert_archive(spark, folder), path)
+    return activity.active_sources(spark, path)
+
+
+#: The exact counts that ``active_sources`` estimates.
+ACTIVE_SOURCES_SQL = f"""
+WITH seen AS (SELECT DISTINCT src_ip, CAST(floor({SECOND} / 86400) AS INT) AS day FROM alert_archive WHERE {SECOND} IS NOT NULL)
+SELECT DATE '1970-01-01' + d.day AS day, count(DISTINCT src_ip) FILTER (s.day = d.day) AS day_sources,
+       count(DISTINCT src_ip) FILTER (s.day > d.day - 7) AS week_sources, count(DISTINCT src_ip) AS month_sources
+FROM (SELECT DISTINCT day FROM seen) d JOIN seen s ON s.day BETWEEN d.day - 29 AND d.day GROUP BY d.day
+"""
