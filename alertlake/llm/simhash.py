@@ -143,7 +143,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
 
     ``component_id`` is the smallest id among all documents reachable over links of at most
     ``max_bits`` differing bits.  Null and empty texts have fingerprint zero and link like any
-    other.  Repeated rows stay; other columns of ``docs`` are ignored.
+    other.  Repeated rows stay; other columns of ``docs`` are ignored.  Rows without an id link too, but
+    never name a group: one that has no other rows has a null ``component_id``.
     """
     ship_package(docs.sparkSession)
     marked = settled(fingerprints(docs, words), "simhash")

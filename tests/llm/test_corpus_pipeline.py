@@ -1,5 +1,7 @@
 """The corpus pipeline: every stage's decision takes effect, and clean documents come through."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from alertlake.llm import decontamination, simhash
 
@@ -34,3 +36,21 @@ def test_empty_table(spark, docs_folder):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, docs_folder)
     assert docs.count() == 0
+
+
+def test_odd_rows_and_clashing_columns(spark, odd_folder):
+    """Nulls, repeated rows and columns named like the stages' own ones come through every stage."""
+    docs = spark.read.parquet(f"{odd_folder}/documents.parquet")
+    names = ["fingerprint", "component_id", "score", "item_id", "k1", "part", "parts", "row", "hidden", "terms", "email", "toxic"]
+    # Made-up rows: without an id, without a text, and twice the same.
+    extra = spark.createDataFrame([(None, "a text without an id, by nobody in particular"), (-1, None), (-2, "twice the same short text, word for word")] * 2,
+                                  "doc_id long, text string")
+    docs = docs.unionByName(extra, allowMissingColumns=True).withColumns({n: F.concat(F.lit(n), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) for n in names})
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = corpus_pipeline.settled(stage(spark, docs, odd_folder), "pipeline-test")
+        assert docs.columns == columns
+    kept = docs.collect()
+    assert all(r[n] == n + ("" if r.doc_id is None else str(r.doc_id)) for r in kept for n in names)
+    assert sum(r.doc_id is None for r in kept) == 2 and sum(r.doc_id == -2 for r in kept) == 2
+    assert corpus_pipeline.encode(spark, docs, odd_folder).count() == len(kept)
