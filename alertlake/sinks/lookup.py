@@ -20,14 +20,24 @@ def _bucket(address) -> F.Column:
     return F.pmod(F.xxhash64(address), F.lit(BUCKETS)).cast("int")
 
 
+def by_address(alerts: DataFrame) -> DataFrame:
+    """Each alert under its source and under its target, dealt out and in order by address and time.
+
+    Tasks pass each other only the plain alert, its second and which of its two addresses counts.
+    """
+    addresses = F.explode(F.array_distinct(F.array_compact(F.array("src_ip", "dest_ip"))))
+    copies = alerts.select("*", times.epoch_second("timestamp").alias("_second"), addresses.alias("_address"))
+    address = F.when(F.col("_of_source"), F.col("src_ip")).otherwise(F.col("dest_ip"))
+    return (copies.withColumn("_of_source", F.col("_address").eqNullSafe(F.col("src_ip"))).drop("_address")
+            .repartitionByRange(_bucket(address), address, "_second")
+            .select(F.struct(*[F.col(f"`{c}`") for c in alerts.columns]).alias("alert"), address.alias("address"),
+                    F.col("_second").alias("second"), _bucket(address).alias("bucket"))
+            .sortWithinPartitions("bucket", "address", "second"))
+
+
 def write_by_address(alerts: DataFrame, path: str) -> None:
     """Write ``alerts`` to ``path``, a new folder.  A busy address is split by time over several files."""
-    addresses = F.explode(F.array_distinct(F.array_compact(F.array("src_ip", "dest_ip"))))
-    row = F.struct(*[F.col(f"`{c}`") for c in alerts.columns]).alias("alert")
-    stored = alerts.select(row, addresses.alias("address"), times.epoch_second("timestamp").alias("second")).withColumn("bucket", _bucket("address"))
-    order = ["bucket", "address", "second"]
-    (stored.repartitionByRange(*order).sortWithinPartitions(*order)
-     .write.mode("errorifexists").partitionBy("bucket").parquet(path))
+    by_address(alerts).write.mode("errorifexists").partitionBy("bucket").parquet(path)
 
 
 def alerts_of(spark: SparkSession, path: str, address: str, start=None, end=None) -> DataFrame:

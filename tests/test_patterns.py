@@ -5,6 +5,7 @@ import ipaddress
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -178,3 +179,15 @@ def test_lookup_reads_one_folder(spark, sf001, scratch, capsys):
     got.explain("formatted")
     text = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(bucket" in text and "EqualTo(address," in text and "GreaterThanOrEqual(second," in text
+
+
+def test_only_alerts_move_into_the_layout(spark, capsys):
+    alerts = spark.createDataFrame([("5", "a", "b"), ("5", "a", "b"), ("x", "a", "a"), (None, None, "b"), ("7.5", "", None), ("8", None, None)],
+                                   "timestamp string, src_ip string, dest_ip string")
+    laid_out = lookup.by_address(alerts)
+    assert rows_of(laid_out.select("address", "second", "alert.*")) == sorted([
+        ("a", 5, "5", "a", "b"), ("a", 5, "5", "a", "b"), ("b", 5, "5", "a", "b"), ("b", 5, "5", "a", "b"), ("a", None, "x", "a", "a"),
+        ("b", None, None, None, "b"), ("", 7, "7.5", "", None)], key=repr)
+    laid_out.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert [re.sub(r"#\d+L?", "", m) for m in moved] == ["timestamp, src_ip, dest_ip, _second, _of_source"]
