@@ -28,7 +28,8 @@ def key_history(table: DataFrame, changes: DataFrame) -> DataFrame:
         change_log(changes).select("key", "value", F.unix_micros("written_at").alias("at")))
     rows = with_neighbour(rows, ["key"], "at", ["at", "value"], "before", length=_DAY)
     starts = rows.where(F.col("before").isNull() | ~F.col("value").eqNullSafe(F.col("before.value"))).select("key", "value", "at")
-    periods = with_neighbour(starts, ["key"], "at", ["at"], "next", after=True, length=_DAY)
+    # With the value too, so that the rows and the ends of their slices have the same columns and are dealt out once.
+    periods = with_neighbour(starts, ["key"], "at", ["at", "value"], "next", after=True, length=_DAY)
     return periods.select("key", F.col("value").cast("int").alias("value"), F.timestamp_micros(F.when(F.col("at") != before_all, F.col("at"))).alias("valid_from"),
                           F.timestamp_micros("next.at").alias("valid_until"))
 

@@ -29,7 +29,8 @@ def beaconing_pairs(alerts: DataFrame, least_times: int = 5, regular: float = 0.
     pair = ["src_ip", "dest_ip"]
     seconds = (alerts.select(*pair, times.epoch_second("timestamp").alias("second"))
                .where("src_ip IS NOT NULL AND dest_ip IS NOT NULL AND second IS NOT NULL").distinct())
-    gaps = with_neighbour(seconds, pair, "second", ["second"], "before").select(*pair, "second", (F.col("second") - F.col("before.second")).alias("gap"))
+    gaps = with_neighbour(seconds, pair, "second", ["second"], "before", least=least_times).select(
+        *pair, "second", (F.col("second") - F.col("before.second")).alias("gap"))
     # Equal intervals are counted first, so finding the median orders lengths and not alerts.
     counted = gaps.groupBy(*pair, "gap").agg(F.count("*").alias("n"), F.min("second").alias("from"), F.max("second").alias("to"))
     whole = Window.partitionBy(*pair)

@@ -191,3 +191,13 @@ def test_only_alerts_move_into_the_layout(spark, capsys):
     laid_out.explain("formatted")
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     assert [re.sub(r"#\d+L?", "", m) for m in moved] == ["timestamp, src_ip, dest_ip, _second, _of_source"]
+
+
+def test_short_series_are_left_out_and_rows_dealt_out_once(spark, capsys):
+    times = {"long": [-40, 0, 10, 500], "enough": [5, 6, 7], "short": [0, 900], "one": [3]}
+    rows = spark.createDataFrame([(k, t) for k, ts in times.items() for t in ts] + [("short", None)], "k string, t long")
+    found = neighbours.with_neighbour(rows, ["k"], "t", ["t"], "other", length=30, least=3)
+    assert sorted((r.k, r.t, r.other and r.other.t) for r in found.collect()) == [
+        ("enough", 5, None), ("enough", 6, 5), ("enough", 7, 6), ("long", -40, None), ("long", 0, -40), ("long", 10, 0), ("long", 500, 10)]
+    found.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("ReusedExchange") == 1
