@@ -259,19 +259,20 @@ def alert_incidents(alerts: DataFrame, gap: int = 300) -> DataFrame:
     """Runs of alerts of one rule at one sensor in which no pause is longer than ``gap`` seconds.
 
     Only the distinct seconds of a series are put in order, so a flood of alerts costs no
-    more there than one alert a second.
+    more there than one alert a second.  Of these, only the seconds that continue an incident go back to the alerts.
     """
     series = ["device_id", "sig_gen", "sig_id"]
     per_source = _seconds(alerts, *series, "src_ip").groupBy(*series, "_second", "src_ip").agg(F.count("*").alias("_n"))
     in_time = Window.partitionBy(*series).orderBy("_second")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pause = F.col("_second") - F.lag("_second").over(in_time)
-    starts = (per_source.select(*series, "_second").distinct()
-              .withColumn("_new", F.when(pause.isNull() | (pause > gap), F.col("_second")))
-              .withColumn("_start", F.max("_new").over(so_far)))
-    key = F.struct(*series, "_second")
-    rows = per_source.withColumn("_key", key).join(
-        starts.select(key.alias("_at"), "_start"), F.col("_key").eqNullSafe(F.col("_at")))
+    seconds = (per_source.select(*series, "_second").distinct()
+               .withColumn("_new", F.when(pause.isNull() | (pause > gap), F.col("_second")))
+               .withColumn("_start", F.max("_new").over(so_far)))
+    key = F.struct(*series).alias("_series")  # equal for null fields too
+    continued = seconds.where("_new IS NULL").select(key, "_second", "_start")
+    rows = (per_source.select(key, "_second", "src_ip", "_n").join(continued, ["_series", "_second"], "left")
+            .select("_series.*", "_second", "src_ip", "_n", F.coalesce("_start", "_second").alias("_start")))
     per_incident = rows.groupBy(*series, "_start", "src_ip").agg(F.sum("_n").alias("_n"), F.max("_second").alias("_end"))
     return per_incident.groupBy(*series, "_start").agg(
         F.max("_end").alias("_end"), F.sum("_n").alias("alerts"), F.count("src_ip").alias("sources")).select(

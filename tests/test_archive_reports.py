@@ -1,6 +1,9 @@
 """Archive reports against DuckDB statements, at sf0.01 and on the odd-rows copy."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from alertlake.operators import counts
 from alertlake.plans import archive as plans
@@ -110,3 +113,15 @@ def other_session(spark):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_independent_of_zone_and_ansi(other_session, odd, job, sql):
     assert_same_rows(job(other_session, odd), odd, sql)
+
+
+def test_incidents_move_each_series_once(spark, capsys):
+    rows = [("0", "s", 1, 2, "a"), ("0", "s", 1, 2, "a"), ("300", "s", 1, 2, "b"), ("600.9", "s", 1, 2, None), ("901", "s", 1, 2, "a"),
+            ("5", None, None, 2, "a"), ("6", None, None, 2, "a"), ("6", None, 1, 2, "a"), ("x", "s", 1, 2, "c")]
+    alerts = spark.createDataFrame(rows, "timestamp string, device_id string, sig_gen long, sig_id long, src_ip string")
+    found = counts.alert_incidents(alerts)
+    got = found.select("device_id", "sig_gen", F.unix_seconds("started_at"), F.unix_seconds("ended_at"), "alerts", "sources").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([("s", 1, 0, 600, 4, 2), ("s", 1, 901, 901, 1, 1), (None, None, 5, 6, 2, 1), (None, 1, 6, 6, 1, 1)], key=repr)
+    counts.alert_incidents(alerts).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(_series", capsys.readouterr().out)
+    assert sorted(re.sub(r"#\d+L?", "", m) for m in moved) == ["_series, _second, _start", "_series, _second, src_ip, _n"]
